@@ -275,3 +275,7 @@ def ordered_split(records: DataFrame, fractions: Sequence[float] = (0.6, 0.2),
     for cut, name in reversed(list(zip(cuts, names))):
         split = F.when(F.col("position") < F.lit(cut), F.lit(name)).otherwise(split)
     return ordered.withColumn("split", split)
+
+
+# Reference SQL (DuckDB, tables registered as views): whole-row distinct records.
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM vital_records"

@@ -472,3 +472,40 @@ def validate_dataset(records: DataFrame) -> DataFrame:
         rows, "column_name string, data_type string, kind string, null_count bigint, null_percent double, "
               "row_count bigint, duplicate_rows bigint",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the record profiles.
+_MEASURED_UNION = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS v "
+    f"FROM vital_records" for c in MEASURED
+)
+
+MEASURED_SUMMARY_SQL = f"""
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM ({_MEASURED_UNION}) GROUP BY column_name
+"""
+
+RANGE_BREACHES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS vital, {float(NORMAL_RANGES[c][0])} AS low, {float(NORMAL_RANGES[c][1])} AS high, "
+    f"count(*) FILTER (WHERE {c} < {NORMAL_RANGES[c][0]}) AS below, "
+    f"count(*) FILTER (WHERE {c} > {NORMAL_RANGES[c][1]}) AS above, "
+    f"count(*) FILTER (WHERE {c} < {NORMAL_RANGES[c][0]} OR {c} > {NORMAL_RANGES[c][1]}) AS total_abnormal, "
+    f"100.0 * count(*) FILTER (WHERE {c} < {NORMAL_RANGES[c][0]} OR {c} > {NORMAL_RANGES[c][1]}) / count(*) AS percent "
+    f"FROM (SELECT CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c} FROM vital_records)"
+    for c in MEASURED
+)
+
+HEART_RATE_VARIABILITY_SQL = """
+SELECT patient_id, count(hr) AS n, stddev_samp(hr) AS hrv
+FROM (SELECT patient_id, CASE WHEN isnan(heart_rate) THEN NULL ELSE heart_rate END AS hr FROM vital_records)
+GROUP BY patient_id
+"""
+
+VITAL_PERCENTILE_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS vital, quantile_cont(v, 0.05) AS p5, quantile_cont(v, 0.95) AS p95, avg(v) AS mean, "
+    f"stddev_samp(v) AS std, {float(NORMAL_RANGES[c][0])} AS normal_low, {float(NORMAL_RANGES[c][1])} AS normal_high "
+    f"FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM vital_records)"
+    for c in MODEL_VITALS
+)

@@ -297,3 +297,89 @@ def merge_patient_stats(stats: DataFrame, new_rows: DataFrame) -> DataFrame:
         F.when(has_s, F.col("s_first_seen")).otherwise(F.col("_first")).alias("first_seen"),
         F.when(has_n, F.col("_updated")).otherwise(F.col("s_last_updated")).alias("last_updated"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the packaged reports,
+# at the reporting moment 2026-03-31 00:00 UTC.
+LAST_DAY_SUMMARY_SQL = """
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE severity = 'HIGH') AS high_count,
+       count(*) FILTER (WHERE severity = 'MEDIUM') AS medium_count,
+       count(*) FILTER (WHERE severity = 'LOW') AS low_count,
+       count(*) FILTER (WHERE alert_sent) AS alerts_sent,
+       coalesce(round_even(avg(anomaly_score), 4), 0.0) AS avg_score
+FROM anomaly_logs
+WHERE "timestamp" >= TIMESTAMPTZ '2026-03-30 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+"""
+
+LAST_DAY_COUNTS_BY_SEVERITY_SQL = """
+SELECT s.severity, count(l.id) AS count
+FROM (VALUES ('LOW'), ('MEDIUM'), ('HIGH')) s(severity)
+LEFT JOIN anomaly_logs l ON l.severity = s.severity
+  AND l."timestamp" >= TIMESTAMPTZ '2026-03-30 00:00:00+00' AND l."timestamp" <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+GROUP BY s.severity
+"""
+
+PATIENTS_BY_LAST_SEEN_SQL = """
+SELECT row_number() OVER (ORDER BY last_seen DESC, patient_id) AS rank, *
+FROM (SELECT patient_id, count(*) AS anomaly_count,
+             count(*) FILTER (WHERE severity = 'HIGH') AS high_count,
+             max("timestamp") AS last_seen, round_even(avg(anomaly_score), 4) AS avg_score
+      FROM anomaly_logs GROUP BY patient_id)
+"""
+
+PATIENT_STATISTICS_VIEW_SQL = """
+SELECT row_number() OVER (ORDER BY total_anomalies DESC, patient_id) AS rank, *
+FROM (SELECT patient_id, count(*) AS total_anomalies,
+             count(*) FILTER (WHERE severity = 'HIGH') AS high_count,
+             count(*) FILTER (WHERE severity = 'MEDIUM') AS medium_count,
+             count(*) FILTER (WHERE severity = 'LOW') AS low_count,
+             count(*) FILTER (WHERE alert_sent) AS alert_count,
+             avg(anomaly_score) AS avg_score, max("timestamp") AS last_anomaly_time
+      FROM anomaly_logs GROUP BY patient_id)
+"""
+
+STORE_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM anomaly_logs) AS log_rows,
+       (SELECT count(*) FROM anomaly_logs WHERE severity = 'HIGH') AS high_rows,
+       (SELECT count(*) FROM patient_baselines) AS patients
+"""
+
+DASHBOARD_HEADLINE_SQL = """
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE severity = 'HIGH') AS high_count,
+       count(*) FILTER (WHERE severity = 'MEDIUM') AS medium_count,
+       count(*) FILTER (WHERE severity = 'LOW') AS low_count,
+       avg(anomaly_score) AS avg_score,
+       strftime(timezone('UTC', arg_max("timestamp", ("timestamp", id))), '%H:%M') AS last_time
+FROM anomaly_logs
+"""
+
+NEWEST_PER_PATIENT_SQL = """
+SELECT patient_id, CAST(rank AS INTEGER) AS rank, id, "timestamp", severity, anomaly_score
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY "timestamp" DESC, id DESC) AS rank
+      FROM anomaly_logs)
+WHERE rank <= 100
+"""
+
+LATEST_LAST_DAY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS INTEGER) AS rank,
+       id, patient_id, "timestamp", severity, anomaly_score, primary_contributor
+FROM anomaly_logs
+WHERE "timestamp" >= TIMESTAMPTZ '2026-03-30 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+ORDER BY "timestamp" DESC, id DESC
+LIMIT 50
+"""
+
+RECENT_VIEW_SQL = """
+SELECT row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS rank,
+       id, patient_id, "timestamp", severity, anomaly_score, primary_contributor, alert_sent
+FROM anomaly_logs
+WHERE "timestamp" > TIMESTAMPTZ '2026-03-30 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+"""
+
+HIGH_SEVERITY_VIEW_SQL = """
+SELECT row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS rank,
+       id, patient_id, "timestamp", anomaly_score, primary_contributor, explanation
+FROM anomaly_logs WHERE severity = 'HIGH'
+"""

@@ -160,3 +160,58 @@ def contextual_severity(scored: DataFrame, score: str, variance: str | None = No
         adjusted.alias("adjusted_score"),
         grade(adjusted, low, medium).alias("adjusted_level"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the packaged score queries.
+SEVERITY_GRADES_SQL = """
+SELECT id, anomaly_score, level,
+       CAST(CASE level WHEN 'HIGH' THEN 2 WHEN 'MEDIUM' THEN 1 WHEN 'LOW' THEN 0 END AS INTEGER) AS code,
+       CASE WHEN level IS NULL THEN NULL ELSE level = severity END AS matches_stored
+FROM (SELECT *, CASE WHEN anomaly_score IS NULL OR isnan(anomaly_score) THEN NULL
+                     WHEN anomaly_score >= 0.67 THEN 'HIGH' WHEN anomaly_score >= 0.33 THEN 'MEDIUM'
+                     ELSE 'LOW' END AS level
+      FROM anomaly_logs)
+"""
+
+COMBINED_SCORES_SQL = """
+SELECT id,
+       CASE WHEN a IS NOT NULL AND f IS NOT NULL THEN 0.5 * a + 0.5 * f END AS weighted_average,
+       CASE WHEN a IS NOT NULL AND f IS NOT NULL THEN greatest(a, f) END AS max_score,
+       CASE WHEN a IS NOT NULL AND f IS NOT NULL THEN least(a, f) END AS min_score,
+       CASE WHEN a IS NOT NULL AND f IS NOT NULL THEN ((a > 0.5)::INT + (f > 0.5)::INT) / 2.0 END AS voting
+FROM (SELECT id, CASE WHEN isnan(autoencoder_score) THEN NULL ELSE autoencoder_score END AS a,
+             CASE WHEN isnan(isolation_forest_score) THEN NULL ELSE isolation_forest_score END AS f
+      FROM anomaly_logs)
+"""
+
+SCORE_P95_SQL = """
+SELECT score_name, count(v) AS n, quantile_cont(v, 0.95) AS threshold
+FROM (SELECT 'anomaly_score' AS score_name, anomaly_score AS v FROM anomaly_logs
+      UNION ALL SELECT 'autoencoder_score', autoencoder_score FROM anomaly_logs
+      UNION ALL SELECT 'isolation_forest_score', isolation_forest_score FROM anomaly_logs)
+WHERE v IS NOT NULL AND NOT isnan(v)
+GROUP BY score_name
+"""
+
+RISK_LEVEL_SHARES_SQL = """
+WITH g AS (SELECT CASE WHEN anomaly_score >= 0.67 THEN 'HIGH' WHEN anomaly_score >= 0.33 THEN 'MEDIUM'
+                       ELSE 'LOW' END AS level
+           FROM anomaly_logs WHERE anomaly_score IS NOT NULL AND NOT isnan(anomaly_score)),
+     t AS (SELECT count(*) AS total FROM g)
+SELECT l.level, count(g.level) AS count,
+       CASE WHEN t.total > 0 THEN 100.0 * count(g.level) / t.total ELSE 0.0 END AS percent, t.total
+FROM (VALUES ('LOW'), ('MEDIUM'), ('HIGH')) l(level) CROSS JOIN t LEFT JOIN g ON g.level = l.level
+GROUP BY l.level, t.total
+"""
+
+SCORE_COLUMN_SUMMARY_SQL = """
+SELECT score_name, count(v) AS n, min(v) AS min_score, avg(v) AS mean_score, max(v) AS max_score,
+       stddev_pop(v) AS std_score, count(*) FILTER (WHERE v >= 0.5) AS anomaly_count,
+       count(v) - count(*) FILTER (WHERE v >= 0.5) AS normal_count,
+       CASE WHEN count(v) > 0 THEN (count(*) FILTER (WHERE v >= 0.5)) / count(v) END AS anomaly_rate
+FROM (SELECT 'anomaly_score' AS score_name, anomaly_score AS v FROM anomaly_logs
+      UNION ALL SELECT 'autoencoder_score', autoencoder_score FROM anomaly_logs
+      UNION ALL SELECT 'isolation_forest_score', isolation_forest_score FROM anomaly_logs)
+WHERE v IS NOT NULL AND NOT isnan(v)
+GROUP BY score_name
+"""

@@ -132,3 +132,34 @@ def prefix_max(df: DataFrame, keys: Sequence[str], pos_col: str, value: str, out
         .withColumn(out, F.greatest("_pm_local", "_pm_carry"))
         .drop("_pm_chunk", "_pm_local", "_pm_carry")
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch input over more tasks when its scan yields too few.
+
+    CPU-heavy row work (JSON parsing) runs in as many tasks as the scan
+    has splits; a single large file can give one split.  This only adds a
+    shuffle when the scan has fewer than ``min_partitions`` partitions
+    (default: the cluster's parallelism); a large input split into many
+    files is left as it is, and streams are never touched.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def sorted_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn, schema: str,
+                partitions: int | None = None) -> DataFrame:
+    """Run ``fn`` over each partition's rows sorted by ``keys`` then ``order``.
+
+    Rows of one key land in one partition (hash partitioning on the keys),
+    so ``fn`` can carry state from row to row and reset it when the key
+    changes; it receives an iterator of pandas batches and yields pandas
+    frames matching ``schema``.
+    """
+    keys = list(keys)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys).sortWithinPartitions(*keys, *order).mapInPandas(fn, schema)

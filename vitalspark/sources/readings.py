@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.vitals import MESSAGE_KEYS, READING_VITALS
+from vitalspark.operators.sequence import spread
 
 READINGS_TOPIC = "vitals.readings"
 LEGACY_TOPIC = "vitals.legacy"
 
 # A decimal number written as text, e.g. "72.5" or "-3".
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The same, also allowing the exponent a JSON number literal may carry.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ISO 8601 date and time with 'T', optional fraction, optional Z or +hh:mm.
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
@@ -72,15 +75,9 @@ def iso_instant(text: Column) -> Column:
     )
 
 
-def _measurement_ok(key: str) -> Column:
-    """A JSON number, or a decimal number written as text; never NaN or infinite."""
-    t, d, s = F.col(f"t_{key}"), F.col(f"d_{key}"), F.col(f"s_{key}")
-    return (
-        (t.rlike(NUMERIC_TYPES) | ((t == "STRING") & s.rlike(DECIMAL_TEXT)))
-        & d.isNotNull()
-        & ~F.isnan(d)
-        & (F.abs(d) != F.lit(float("inf")))
-    )
+def _measurement_ok(text: Column, value: Column) -> Column:
+    """A JSON number or a decimal number in text (both arrive as their text); never NaN or infinite."""
+    return text.rlike(NUMBER_TEXT) & value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
 def classify_readings(msgs: DataFrame) -> DataFrame:
@@ -89,26 +86,46 @@ def classify_readings(msgs: DataFrame) -> DataFrame:
     Adds ``patient_id, ts`` and the five vitals and ``reason``: NULL for a
     valid message, else a short label naming the first failed check.
     Works on streaming DataFrames too.
+
+    Measurements and the time are read as text (a JSON number arrives as
+    its literal, a string as its content), which is all their checks need;
+    only ``patient_id`` is kept as a VARIANT, to tell a JSON string from a
+    number.  The parse is emitted through a one-element generator so later
+    filters reuse it instead of parsing again.
     """
-    keys = ("patient_id", "timestamp", *MESSAGE_KEYS)
-    p = _typed(_parsed(msgs.where(F.col("topic") == READINGS_TOPIC), keys), keys)
+    text_fields = ", ".join(f"`{k}`: string" for k in ("timestamp", *MESSAGE_KEYS))
+    schema = f"struct<patient_id: variant, {text_fields}, _corrupt: string>"
+    parsed = F.from_json(F.col("payload"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    m = spread(msgs.where(F.col("topic") == READINGS_TOPIC))
+    j = F.col("j")
+    p = m.select("*", F.explode(F.array(parsed)).alias("j")).select(
+        *m.columns,
+        F.inline(F.array(F.struct(
+            (j.isNull() | j["_corrupt"].isNotNull()).alias("malformed"),
+            F.schema_of_variant(j["patient_id"]).alias("t_patient_id"),
+            F.try_variant_get(j["patient_id"], "$", "string").alias("s_patient_id"),
+            j["timestamp"].alias("s_timestamp"),
+            *[j[k].alias(f"s_{k}") for k in MESSAGE_KEYS],
+            *[j[k].try_cast("double").alias(f"d_{k}") for k in MESSAGE_KEYS],
+        ))),
+    )
     ts = iso_instant(F.col("s_timestamp"))
-    no_key = F.lit(True)
-    for key in keys:
-        no_key = no_key & F.col(f"t_{key}").isNull()
+    no_key = F.col("t_patient_id").isNull() & F.col("s_timestamp").isNull()
+    for key in MESSAGE_KEYS:
+        no_key = no_key & F.col(f"s_{key}").isNull()
 
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
         .when(F.col("malformed") | no_key, F.lit("invalid_json"))
-        .when(F.col("t_patient_id").isNull(), F.lit("missing_patient_id"))
+        .when(F.col("t_patient_id").isNull() | (F.col("t_patient_id") == "VOID"), F.lit("missing_patient_id"))
         .when(F.col("t_patient_id") != "STRING", F.lit("patient_id_not_string"))
-        .when(F.col("t_timestamp").isNull(), F.lit("missing_timestamp"))
-        .when((F.col("t_timestamp") != "STRING") | ts.isNull(), F.lit("bad_timestamp"))
+        .when(F.col("s_timestamp").isNull(), F.lit("missing_timestamp"))
+        .when(ts.isNull(), F.lit("bad_timestamp"))
     )
     for key in MESSAGE_KEYS:
-        reason = reason.when(F.col(f"t_{key}").isNull(), F.lit(f"missing_{key}"))
+        reason = reason.when(F.col(f"s_{key}").isNull(), F.lit(f"missing_{key}"))
     for key in MESSAGE_KEYS:
-        reason = reason.when(~_measurement_ok(key), F.lit(f"bad_{key}"))
+        reason = reason.when(~_measurement_ok(F.col(f"s_{key}"), F.col(f"d_{key}")), F.lit(f"bad_{key}"))
 
     cols = [F.col("s_patient_id").alias("patient_id"), ts.alias("ts")] + [
         F.col(f"d_{key}").alias(name) for key, name in zip(MESSAGE_KEYS, READING_VITALS)
@@ -154,7 +171,7 @@ def parse_legacy(msgs: DataFrame) -> DataFrame:
     the epoch time truncated to microseconds, computed from the exact
     decimal text of the number.
     """
-    p = _parsed(msgs.where(F.col("topic") == LEGACY_TOPIC), ("patient_id", *LEGACY_FEATURES))
+    p = _parsed(spread(msgs.where(F.col("topic") == LEGACY_TOPIC)), ("patient_id", *LEGACY_FEATURES))
     j = F.col("j")
 
     def slot(key: str) -> Column:
