@@ -392,3 +392,20 @@ def baseline_request_outcomes(spark, folder):
     applied = requests.apply_baseline_requests(read_table(spark, folder, "patient_baselines"),
                                                read_table(spark, folder, "api_requests"))
     return requests.request_outcomes(applied)
+
+
+# ---------------------------------------------------------------- models, jobs and transfer
+
+from vitalspark.plans.jobs import (
+    autoencoder_anomaly_scores,
+    contextual_severity,
+    detect_batch,
+    eda_report_job,
+    export_to_database,
+    extract_features_job,
+    forest_anomaly_scores,
+    publish_readings,
+    save_load_models,
+    train_row_models,
+    train_window_models,
+)
