@@ -409,3 +409,71 @@ from vitalspark.plans.jobs import (
     train_row_models,
     train_window_models,
 )
+
+
+# ---------------------------------------------------------------- streams
+
+def _land(spark, folder):
+    from vitalspark.session import new_run_folder
+    from vitalspark.streaming import landing
+
+    run = new_run_folder(spark, "landing")
+    stream = landing.message_stream(spark, folder, glob="vital_msgs.parquet")
+    for q in landing.land_readings(stream, f"{run}/out", f"{run}/checkpoints"):
+        q.awaitTermination()
+    return run
+
+
+def land_vital_stream(spark, folder):
+    """Runs the landing stream over the message table and returns the landed readings."""
+    from vitalspark.streaming import landing
+
+    run = _land(spark, folder)
+    return landing.landed_readings(spark, f"{run}/out").select(
+        "msg_id", "patient_id", "ts", *READING_VITALS)
+
+
+def _live_models(spark, folder):
+    from vitalspark.plans.jobs import load_models, train_window_models
+    from vitalspark.session import new_run_folder
+    from vitalspark.streaming.detection import model_bundle
+
+    path = new_run_folder(spark, "window-models")
+    train_window_models(spark, folder, path).collect()
+    return model_bundle(*load_models(spark, path))
+
+
+def _live_run(spark, folder):
+    from vitalspark.session import new_run_folder
+    from vitalspark.streaming import detection, landing
+
+    bundle = _live_models(spark, folder)
+    run = new_run_folder(spark, "live")
+    msgs = landing.message_stream(spark, folder, glob="vital_msgs.parquet")
+    live = readings.classify_readings(msgs).where(F.col("reason").isNull())
+    q = detection.run_live_job(live, read_table(spark, folder, "patient_baselines"),
+                               read_table(spark, folder, "advice_rules"), bundle, f"{run}/out",
+                               f"{run}/checkpoint", stats_seed=read_table(spark, folder, "patient_stats"))
+    q.awaitTermination()
+    return f"{run}/out"
+
+
+def stream_vital_detection(spark, folder):
+    """Runs the live job over the message table as a stream; returns the anomaly log it wrote."""
+    return spark.read.parquet(f"{_live_run(spark, folder)}/anomaly_log")
+
+
+def stream_metrics(spark, folder):
+    """Runs the live job and reports its running counts over everything it scored."""
+    from vitalspark.streaming import detection
+
+    return detection.stream_metrics(spark.read.parquet(f"{_live_run(spark, folder)}/scored"))
+
+
+def legacy_stream_scoring(spark, folder):
+    """Legacy messages scored by models fitted on the topic's history; forest-flagged ones only."""
+    from vitalspark.streaming import legacy
+
+    frame = legacy.legacy_frame(read_table(spark, folder, "vital_msgs")).cache()
+    scaler, forest, network = legacy.fit_legacy_models(frame)
+    return legacy.score_legacy(frame, scaler, forest, network)
