@@ -63,3 +63,13 @@ def test_ordered_split_positions(spark, sf001):
     assert sorted(out["position"]) == list(range(n))
     counts = out["split"].value_counts()
     assert counts["train"] == int(0.6 * n) and counts["train"] + counts["validation"] == int(0.8 * n)
+
+
+def test_csv_round_trip_with_declared_schema(spark, tmp_path):
+    from vitalspark.sources.csv_io import read_csv, write_csv
+
+    df = spark.createDataFrame([(1, "P1", 98.6), (2, "P2", None)], "record_id long, patient_id string, temperature double")
+    write_csv(df, str(tmp_path / "t"))
+    back = read_csv(spark, str(tmp_path / "t"), "record_id long, patient_id string, temperature double", "fahrenheit")
+    rows = {r["record_id"]: r["temperature"] for r in back.collect()}
+    assert rows[1] == pytest.approx(37.0) and rows[2] is None
