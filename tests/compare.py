@@ -16,8 +16,20 @@ def _norm(v):
     return v
 
 
+def _part(v):
+    if v is None:
+        return (0, 0, "")
+    if isinstance(v, bool):
+        return (1, int(v), "")
+    if isinstance(v, int):
+        return (1, v, "")
+    if isinstance(v, float):
+        return (1, round(v, 6), "")
+    return (2, 0, str(v))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else round(float(v), 6)) for v in row)
+    return tuple(_part(v) for v in row)
 
 
 def assert_rows_equal(actual, expected, rel=1e-9, abs_=1e-9):

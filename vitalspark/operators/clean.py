@@ -279,3 +279,13 @@ def ordered_split(records: DataFrame, fractions: Sequence[float] = (0.6, 0.2),
 
 # Reference SQL (DuckDB, tables registered as views): whole-row distinct records.
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM vital_records"
+
+COMPLETE_RECORDS_SQL = """
+SELECT * FROM vital_records
+WHERE record_id IS NOT NULL AND patient_id IS NOT NULL AND recorded_at IS NOT NULL AND age IS NOT NULL
+  AND label IS NOT NULL
+  AND heart_rate IS NOT NULL AND NOT isnan(heart_rate) AND blood_pressure_sys IS NOT NULL AND NOT isnan(blood_pressure_sys)
+  AND blood_pressure_dia IS NOT NULL AND NOT isnan(blood_pressure_dia) AND temperature IS NOT NULL AND NOT isnan(temperature)
+  AND oxygen_saturation IS NOT NULL AND NOT isnan(oxygen_saturation) AND glucose_level IS NOT NULL AND NOT isnan(glucose_level)
+  AND cholesterol IS NOT NULL AND NOT isnan(cholesterol)
+"""

@@ -234,3 +234,13 @@ def flag_outliers(records: DataFrame, column: str = "heart_rate", methods: Seque
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views): the normality score of each record.
+_IN_RANGE = " + ".join(
+    f"(CASE WHEN NOT isnan({c}) AND {c} BETWEEN {NORMAL_RANGES[c][0]} AND {NORMAL_RANGES[c][1]} THEN 1 ELSE 0 END)"
+    for c in NORMALITY_VITALS
+)
+NORMALITY_SCORE_SQL = f"""
+SELECT record_id, CAST({_IN_RANGE} AS INTEGER) AS in_range, ({_IN_RANGE}) / 7.0 AS normality FROM vital_records
+"""

@@ -509,3 +509,29 @@ VITAL_PERCENTILE_RANGES_SQL = " UNION ALL ".join(
     f"FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM vital_records)"
     for c in MODEL_VITALS
 )
+
+NORMALITY_SUMMARY_SQL = f"""
+WITH s AS (SELECT {' + '.join(f"(CASE WHEN NOT isnan({c}) AND {c} BETWEEN {NORMAL_RANGES[c][0]} AND {NORMAL_RANGES[c][1]} THEN 1 ELSE 0 END)" for c in NORMALITY_VITALS)} AS t,
+                  {', '.join(f"(CASE WHEN NOT isnan({c}) AND {c} BETWEEN {NORMAL_RANGES[c][0]} AND {NORMAL_RANGES[c][1]} THEN 1 ELSE 0 END) AS n_{c}" for c in NORMALITY_VITALS)}
+           FROM vital_records)
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE t = 7) AS all_normal,
+       count(*) - count(*) FILTER (WHERE t = 7) - count(*) FILTER (WHERE t = 0) AS partial,
+       count(*) FILTER (WHERE t = 0) AS none_normal,
+       100.0 * count(*) FILTER (WHERE t = 7) / count(*) AS all_normal_pct,
+       100.0 * (count(*) - count(*) FILTER (WHERE t = 7) - count(*) FILTER (WHERE t = 0)) / count(*) AS partial_pct,
+       100.0 * count(*) FILTER (WHERE t = 0) / count(*) AS none_normal_pct,
+       {', '.join(f"CAST(sum(n_{c}) AS BIGINT) AS normal_{c}" for c in NORMALITY_VITALS)}
+FROM s
+"""
+
+_PAIRS = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n, "
+    f"CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 2 "
+    f"AND var_pop(x) FILTER (WHERE y IS NOT NULL) > 0 AND var_pop(y) FILTER (WHERE x IS NOT NULL) > 0 "
+    f"THEN corr(y, x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) END AS r "
+    f"FROM (SELECT CASE WHEN isnan(CAST({a} AS DOUBLE)) THEN NULL ELSE CAST({a} AS DOUBLE) END AS x, "
+    f"CASE WHEN isnan(CAST({b} AS DOUBLE)) THEN NULL ELSE CAST({b} AS DOUBLE) END AS y FROM vital_records)"
+    for a in MEASURED for b in MEASURED
+)
+PAIRWISE_CORRELATION_SQL = f"SELECT * FROM ({_PAIRS})"

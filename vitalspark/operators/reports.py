@@ -383,3 +383,26 @@ SELECT row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS rank,
        id, patient_id, "timestamp", anomaly_score, primary_contributor, explanation
 FROM anomaly_logs WHERE severity = 'HIGH'
 """
+
+LAST_WEEK_PER_PATIENT_SQL = """
+SELECT patient_id, CAST(rank AS INTEGER) AS rank, id, "timestamp", severity, anomaly_score, alert_sent
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY "timestamp" DESC, id DESC) AS rank
+      FROM anomaly_logs
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-03-24 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-31 00:00:00+00')
+WHERE rank <= 100
+"""
+
+HEART_RATE_TREND_SQL = """
+SELECT patient_id, CAST(pos AS INTEGER) AS pos, id, "timestamp", vital_signs['HR'] AS current_value,
+       baseline_vitals['HR'] AS baseline_value
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY "timestamp", id) AS pos FROM anomaly_logs)
+WHERE pos <= 100 AND vital_signs['HR'] IS NOT NULL
+"""
+
+DASHBOARD_SERIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp", id) AS INTEGER) AS pos, id,
+       strftime(timezone('UTC', "timestamp"), '%H:%M') AS label, patient_id, anomaly_score, severity,
+       vital_signs['HR'] AS hr, vital_signs['SpO2'] AS spo2, vital_signs['Temperature'] AS temp,
+       vital_signs['SysBP'] AS sys_bp, vital_signs['DiaBP'] AS dia_bp
+FROM (SELECT * FROM anomaly_logs ORDER BY "timestamp" DESC, id DESC LIMIT 20)
+"""

@@ -215,3 +215,12 @@ FROM (SELECT 'anomaly_score' AS score_name, anomaly_score AS v FROM anomaly_logs
 WHERE v IS NOT NULL AND NOT isnan(v)
 GROUP BY score_name
 """
+
+MODEL_AGREEMENT_SQL = """
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(a) > 0 AND var_pop(f) > 0 THEN corr(f, a) END AS pearson_r,
+       CASE WHEN count(*) > 0 THEN avg(CASE WHEN (a >= 0.5) = (f >= 0.5) THEN 1.0 ELSE 0.0 END) END AS agreement
+FROM (SELECT autoencoder_score AS a, isolation_forest_score AS f FROM anomaly_logs
+      WHERE autoencoder_score IS NOT NULL AND isolation_forest_score IS NOT NULL
+        AND NOT isnan(autoencoder_score) AND NOT isnan(isolation_forest_score))
+"""
