@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
 
 #: Distinct words whose ids a worker keeps; beyond that it starts anew with the next batch.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
+#: Bytes of text encoded at a time, so that a worker's memory does not depend on Spark's batches.
+PIECE = 8 << 20
 
 
 def runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, index: np.ndarray) -> np.ndarray:
@@ -57,7 +60,7 @@ class Vocabulary:
 
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.base = max(ranks.values()) + 2
         merges = np.array([(ranks[t[:i]] * self.base + ranks[t[i:]], rank) for t, rank in ranks.items()
                            for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks], np.int64).reshape(-1, 2)
@@ -75,7 +78,7 @@ class Vocabulary:
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge, or -1."""
-        pair = left * self.base + right
+        pair = left.astype(np.int64) * self.base + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.merged[at], -1)
 
@@ -84,9 +87,9 @@ class Vocabulary:
         sizes = np.array([len(w) for w in words])
         ends = np.cumsum(sizes)
         n = int(ends[-1])
-        word = np.repeat(np.arange(len(words)), sizes)
-        symbol = np.append(self.byte_ids[np.frombuffer(b"".join(words), np.uint8)], -1)  # position n: no neighbour
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        symbol = np.append(self.byte_ids[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1))  # position n: no neighbour
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends - 1], before[ends - sizes] = n, n
         places: dict[int, list[np.ndarray]] = defaultdict(list)
         queue: list[int] = []
@@ -102,7 +105,7 @@ class Vocabulary:
                     heapq.heappush(queue, r)
                 places[r].append(at[lo:hi])
 
-        index(np.arange(n))
+        index(np.arange(n, dtype=np.int32))
         while queue:
             r = heapq.heappop(queue)
             at = np.sort(np.concatenate(places.pop(r)))
@@ -126,7 +129,7 @@ class Vocabulary:
             left = before[at]
             index(np.concatenate([left[left < n], at]))
         kept = symbol[:n] >= 0
-        return symbol[:n][kept].astype(np.int32), np.add.reduceat(kept.astype(np.int64), ends - sizes)
+        return symbol[:n][kept], np.add.reduceat(kept.astype(np.int64), ends - sizes)
 
 
 class Encoder:
@@ -163,9 +166,17 @@ def _encoder(rank_file: bytes, pattern: str) -> Encoder:
     return Encoder(_vocabulary(rank_file), pattern)
 
 
-def _lists(kind: type, parts: list[np.ndarray], values: pa.DataType) -> pa.Array:
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """An array of texts cut into runs of about ``PIECE`` bytes; a longer text is a run of its own or ends one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // PIECE, prepend=-1))
+    for lo, hi in zip(cuts, [*cuts[1:], len(texts)]):
+        yield texts.slice(lo, hi - lo)
+
+
+def _lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return kind.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *parts]), values))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts), pa.int32()))
 
 
 class Tokenizer:
@@ -187,7 +198,8 @@ class Tokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(file.value, pattern)
             for texts in batches:
-                yield _lists(pa.ListArray, encoder.encode(texts.to_pylist()), pa.int32())
+                for piece in pieces(texts):
+                    yield _lists(encoder.encode(piece.to_pylist()))
 
         encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
         return F.arrow_udf(encode, "array<int>")(text)
