@@ -38,7 +38,7 @@ def length_histogram(docs: DataFrame, n_tokens: Column) -> DataFrame:
 def totals_at(histogram: DataFrame, limits: list[int]) -> DataFrame:
     """Per context limit: documents longer than it, and all tokens left after cutting documents to it."""
     asked = histogram.sparkSession.createDataFrame([(int(x),) for x in limits], "context_limit long")
-    at = F.explode(F.array(*[F.lit(int(x)) for x in limits])).cast("long").alias("context_limit")
+    at = F.explode(F.array(*[F.lit(int(x)).cast("long") for x in limits])).alias("context_limit")
     found = histogram.select("n_tokens", "documents", at).groupBy("context_limit").agg(
         F.sum(F.when(F.col("n_tokens") > F.col("context_limit"), F.col("documents")).otherwise(0)).alias("documents_cut"),
         F.sum(F.least("n_tokens", "context_limit") * F.col("documents")).alias("tokens_left"))

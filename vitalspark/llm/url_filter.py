@@ -55,7 +55,7 @@ def _spelling(url: Column) -> Column:
         n = F.nullif(F.length(host), F.lit(0))
         shares = F.transform(F.array_distinct(F.split(host, "")), lambda c: (F.length(host) - F.length(F.replace(host, c, F.lit("")))) / n)
         entropy = F.aggregate(shares, F.lit(0.0), lambda total, p: total - F.when(p > 0, p * F.log2(p)).otherwise(0.0))
-        site = F.element_at(F.split(host, r"\."), -3)
+        site = F.try_element_at(F.split(host, r"\."), F.lit(-3))
         return F.array(*[F.coalesce(x.cast("double"), F.lit(0.0)) for x in (
             F.length(url), F.length(host), F.length(site), number(path_of(url), "/"), number(url, "0123456789") / F.nullif(F.length(url), F.lit(0)),
             number(host, "-") / n, entropy, number(url, "=&"), number(host, "."))])
