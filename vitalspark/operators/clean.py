@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from vitalspark.functions.stats import exact_percentiles, one_row
 from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, clean_double
@@ -289,3 +290,18 @@ WHERE record_id IS NOT NULL AND patient_id IS NOT NULL AND recorded_at IS NOT NU
   AND oxygen_saturation IS NOT NULL AND NOT isnan(oxygen_saturation) AND glucose_level IS NOT NULL AND NOT isnan(glucose_level)
   AND cholesterol IS NOT NULL AND NOT isnan(cholesterol)
 """
+
+
+def split_features_target(df: DataFrame, target: str, ids: tuple[str, ...] = ()) -> DataFrame:
+    """``ids``, the ``features`` (every other numeric column, in table order) and the ``target``.
+
+    Values stay as they are: nulls and NaN keep their places, and no row is
+    dropped.  ``feature_names`` gives the order.
+    """
+    return df.select(*ids, F.array(*[F.col(c).cast("double") for c in feature_names(df, target, ids)]).alias("features"),
+                     F.col(target).alias("target"))
+
+
+def feature_names(df: DataFrame, target: str, ids: tuple[str, ...] = ()) -> list[str]:
+    """Numeric columns of ``df`` in table order, without the target and the ids."""
+    return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in (target, *ids)]

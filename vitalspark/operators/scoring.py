@@ -127,7 +127,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     return tot.select(
         F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
     )
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, READING_VITALS
 from vitalspark.operators import alerts, baselines, clean, features, profile, reports, scoring, windows
 from vitalspark.sources import alert_log, readings, requests
-from vitalspark.sources.tables import read_table
+from vitalspark.session import new_run_folder
+from vitalspark.sources.tables import read_table, stored, table_path
 
 # Reporting moments used by the packaged reports.
-REPORT_AS_OF = "2026-03-31 00:00:00"
-COOLDOWN_AS_OF = "2026-03-20 12:00:00"
-STATS_SNAPSHOT_AT = "2026-03-21 00:00:00"
-SEARCH_WINDOW = ("2026-03-10 00:00:00", "2026-03-20 00:00:00")
+REPORT_AS_OF = "2026-03-31T00:00:00Z"
+COOLDOWN_AS_OF = "2026-03-20T12:00:00Z"
+STATS_SNAPSHOT_AT = "2026-03-21T00:00:00Z"
+SEARCH_WINDOW = ("2026-03-10T00:00:00Z", "2026-03-20T00:00:00Z")
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +74,10 @@ def impute_and_scale(spark, folder):
     return clean.impute_and_scale(_records(spark, folder))
 
 
+def split_features_target(spark, folder):
+    return clean.split_features_target(_records(spark, folder), "label", ("record_id",))
+
+
 def ordered_split(spark, folder):
     s = clean.ordered_split(_records(spark, folder).select("record_id", "recorded_at"))
     return s.select("position", "record_id", "split")
@@ -213,7 +218,8 @@ def deviation_contributors(spark, folder):
 
 def baseline_refresh_job(spark, folder):
     learned = baselines.learn_baselines(_readings(spark, folder))
-    return baselines.refresh_baselines(learned, read_table(spark, folder, "patient_baselines"), REPORT_AS_OF)
+    refreshed = baselines.refresh_baselines(learned, read_table(spark, folder, "patient_baselines"), REPORT_AS_OF)
+    return stored(refreshed, new_run_folder(spark, "baselines"))
 
 
 def rolling_hrv(spark, folder):
@@ -248,6 +254,10 @@ def tracker_status(spark, folder):
     return baselines.tracker_status(_readings(spark, folder), read_table(spark, folder, "patient_baselines"))
 
 
+def tracker_totals(spark, folder):
+    return baselines.tracker_totals(_readings(spark, folder))
+
+
 def expire_patients(spark, folder):
     return baselines.expire_patients(_readings(spark, folder), REPORT_AS_OF, days=7)
 
@@ -273,7 +283,7 @@ def stats_by_patient(spark, folder):
 def merge_patient_stats(spark, folder):
     logs = _logs(spark, folder)
     new = logs.where(F.col("created_at") >= F.to_timestamp(F.lit(STATS_SNAPSHOT_AT)))
-    return reports.merge_patient_stats(read_table(spark, folder, "patient_stats"), new)
+    return stored(reports.merge_patient_stats(read_table(spark, folder, "patient_stats"), new), new_run_folder(spark, "patient-stats"))
 
 
 def store_totals(spark, folder):
@@ -354,7 +364,12 @@ def model_agreement(spark, folder):
 # ---------------------------------------------------------------- alerts
 
 def alert_cooldown(spark, folder):
-    return alerts.alert_cooldown(_logs(spark, folder), cooldown_minutes=30, threshold="MEDIUM")
+    """Decides which logged anomalies raise an alert, and appends those to an alert log."""
+    run = new_run_folder(spark, "alerts")
+    decided = stored(alerts.alert_cooldown(_logs(spark, folder), cooldown_minutes=30, threshold="MEDIUM"), f"{run}/decisions")
+    sent = _logs(spark, folder).join(decided.where("alert_sent").select("id"), "id", "left_semi")
+    alert_log.write_alert_log(sent, f"{run}/alert_log")
+    return decided
 
 
 def alert_messages(spark, folder):
@@ -379,13 +394,16 @@ def cooldown_status(spark, folder):
 # ---------------------------------------------------------------- requests
 
 def ingest_anomaly_requests(spark, folder):
-    return requests.ingest_anomalies(read_table(spark, folder, "api_requests"))
+    """Appends accepted anomalies to a log and refused requests, with the reason, to a quarantine; returns the log."""
+    run, posted = new_run_folder(spark, "ingest"), read_table(spark, folder, "api_requests")
+    stored(requests.rejected_anomaly_requests(posted), f"{run}/quarantine")
+    return stored(requests.ingest_anomalies(posted), f"{run}/anomaly_log")
 
 
 def apply_baseline_requests(spark, folder):
     applied = requests.apply_baseline_requests(read_table(spark, folder, "patient_baselines"),
                                                read_table(spark, folder, "api_requests"))
-    return requests.final_baselines(applied)
+    return stored(requests.final_baselines(applied), new_run_folder(spark, "baselines"))
 
 
 def baseline_request_outcomes(spark, folder):
@@ -414,11 +432,10 @@ from vitalspark.plans.jobs import (
 # ---------------------------------------------------------------- streams
 
 def _land(spark, folder):
-    from vitalspark.session import new_run_folder
     from vitalspark.streaming import landing
 
     run = new_run_folder(spark, "landing")
-    stream = landing.message_stream(spark, folder, glob="vital_msgs.parquet")
+    stream = landing.message_stream(spark, table_path(folder, "vital_msgs"))
     for q in landing.land_readings(stream, f"{run}/out", f"{run}/checkpoints"):
         q.awaitTermination()
     return run
@@ -435,7 +452,6 @@ def land_vital_stream(spark, folder):
 
 def _live_models(spark, folder):
     from vitalspark.plans.jobs import load_models, train_window_models
-    from vitalspark.session import new_run_folder
     from vitalspark.streaming.detection import model_bundle
 
     path = new_run_folder(spark, "window-models")
@@ -444,12 +460,11 @@ def _live_models(spark, folder):
 
 
 def _live_run(spark, folder):
-    from vitalspark.session import new_run_folder
     from vitalspark.streaming import detection, landing
 
     bundle = _live_models(spark, folder)
     run = new_run_folder(spark, "live")
-    msgs = landing.message_stream(spark, folder, glob="vital_msgs.parquet")
+    msgs = landing.message_stream(spark, table_path(folder, "vital_msgs"))
     live = readings.classify_readings(msgs).where(F.col("reason").isNull())
     q = detection.run_live_job(live, read_table(spark, folder, "patient_baselines"),
                                read_table(spark, folder, "advice_rules"), bundle, f"{run}/out",

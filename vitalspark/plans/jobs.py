@@ -263,9 +263,11 @@ def contextual_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Exported records as keyed JSON reading messages in the current topic format."""
-    from vitalspark.sources.publish import reading_messages
+    from vitalspark.sources.publish import reading_messages, write_messages
 
-    return reading_messages(read_table(spark, folder, "vital_records"))
+    messages = reading_messages(read_table(spark, folder, "vital_records"))
+    write_messages(messages, new_run_folder(spark, "topic"))
+    return messages
 
 
 def export_to_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:

@@ -36,13 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir``, as a cluster
-    names it).  When the session names none, a folder under the system temp
-    directory is set for this session, which suits local runs and tests only.
+    names it).  When the session names none, a local session gets a folder under the system
+    temp directory; on a cluster, where executors share no such folder, that
+    is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "vitalspark-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

@@ -25,6 +25,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Append ``df`` to the Parquet dataset at ``path`` and return what is stored there."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load table ``name`` stored under ``folder``."""
     return spark.read.parquet(table_path(folder, name))
