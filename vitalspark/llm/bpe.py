@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
 
 #: Distinct words whose ids a worker keeps; beyond that it starts anew with the next batch.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 #: Bytes of text encoded at a time, so that a worker's memory does not depend on Spark's batches.
 PIECE = 8 << 20
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm import bpe, mixing, quality_model, quality_rules, shards, simhash, token_counts, url_filter
-from vitalspark.llm.common import materialize
+from vitalspark.llm.common import materialize, send_few_texts
 from vitalspark.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -20,6 +20,7 @@ UNWANTED_TERMS = ("casino", "pills", "bets", "ads", "spam")
 
 def tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
     """The tokenizer whose rank file lies in ``folder``, or in the folder that TOKENIZER_DIR names."""
+    send_few_texts(spark)
     return bpe.Tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
