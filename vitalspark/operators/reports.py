@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from vitalspark.functions.times import utc_text
 from vitalspark.functions.vitals import BASELINE_STATS, MESSAGE_KEYS, SEVERITIES
 from vitalspark.functions.stats import one_row
+from vitalspark.operators.sequence import ranked
+
 
 def newest_first() -> tuple[Column, Column]:
     return F.col("timestamp").desc(), F.col("id").desc()
@@ -75,8 +77,8 @@ def patient_list(logs: DataFrame, sort_by: str = "last_seen") -> DataFrame:
         F.bround(F.avg("anomaly_score"), 4).alias("avg_score"),
     )
     key = {"anomaly_count": "anomaly_count", "anomaly_rate": "avg_score"}.get(sort_by, "last_seen")
-    rank = F.row_number().over(Window.orderBy(F.col(key).desc(), F.col("patient_id")))
-    return per.select(rank.cast("long").alias("rank"), "patient_id", "anomaly_count", "high_count", "last_seen", "avg_score")
+    return ranked(per, [F.col(key).desc(), F.col("patient_id")]).select(
+        "rank", "patient_id", "anomaly_count", "high_count", "last_seen", "avg_score")
 
 
 def stats_by_patient(logs: DataFrame) -> DataFrame:
@@ -88,9 +90,8 @@ def stats_by_patient(logs: DataFrame) -> DataFrame:
         F.avg("anomaly_score").alias("avg_score"),
         F.max("timestamp").alias("last_anomaly_time"),
     )
-    rank = F.row_number().over(Window.orderBy(F.col("total_anomalies").desc(), F.col("patient_id")))
-    return per.select(
-        rank.cast("long").alias("rank"), "patient_id", "total_anomalies", "high_count", "medium_count", "low_count",
+    return ranked(per, [F.col("total_anomalies").desc(), F.col("patient_id")]).select(
+        "rank", "patient_id", "total_anomalies", "high_count", "medium_count", "low_count",
         "alert_count", "avg_score", "last_anomaly_time",
     )
 
@@ -167,17 +168,15 @@ def latest_anomalies(logs: DataFrame, as_of: str, hours: float = 24, limit: int
 def recent_anomalies(logs: DataFrame, as_of: str, hours: float = 24) -> DataFrame:
     """The recent-anomalies view: rows after ``as_of - hours`` up to ``as_of``, newest first."""
     w = lookback(logs, as_of, hours, inclusive_start=False)
-    rank = F.row_number().over(Window.orderBy(*newest_first()))
-    return w.select(rank.cast("long").alias("rank"), "id", "patient_id", "timestamp", "severity", "anomaly_score",
-                    "primary_contributor", "alert_sent")
+    rows = w.select("id", "patient_id", "timestamp", "severity", "anomaly_score", "primary_contributor", "alert_sent")
+    return ranked(rows, newest_first()).select("rank", *rows.columns)
 
 
 def high_severity(logs: DataFrame) -> DataFrame:
     """The high-severity view: every HIGH row, newest first, with its explanation."""
     h = logs.where(F.col("severity") == "HIGH")
-    rank = F.row_number().over(Window.orderBy(*newest_first()))
-    return h.select(rank.cast("long").alias("rank"), "id", "patient_id", "timestamp", "anomaly_score",
-                    "primary_contributor", "explanation")
+    rows = h.select("id", "patient_id", "timestamp", "anomaly_score", "primary_contributor", "explanation")
+    return ranked(rows, newest_first()).select("rank", *rows.columns)
 
 
 def vitals_trend(logs: DataFrame, vital: str = "HR", limit: int = 100) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.stats import pearson
 from vitalspark.functions.vitals import SEVERITIES, clean_double, grade, grade_code
+from vitalspark.operators.sequence import running_total
 
 SCORE_COLUMNS = ("anomaly_score", "autoencoder_score", "isolation_forest_score")
 
@@ -112,14 +113,12 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
 
     Rows are first collapsed to (score, positives, negatives), which
     partial aggregation makes cheap; the negatives ranked below each score
-    come from a running sum over that table in score order.
+    come from running totals over that table in score order.
     """
     per = scored.where(F.col(label).isNotNull()).groupBy(F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_q"),
     )
-    w = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.select("*", F.coalesce(F.sum("_q").over(w), F.lit(0)).alias("_below"))
-    tot = ranked.agg(
+    tot = running_total(per, ["_s"], F.col("_q"), "_below").agg(
         F.sum("_p").cast("long").alias("n_pos"),
         F.sum("_q").cast("long").alias("n_neg"),
         F.sum(F.col("_p") * (F.col("_below") + F.col("_q") / F.lit(2.0))).alias("_u"),

@@ -23,6 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.session import new_run_folder
+from vitalspark.sources.tables import stored
+
 # Sentinel bucket range for rows whose time is NULL: they sort after every
 # real hour and are spread by their tie-break id.
 NULL_BUCKET_BASE = 10**15
@@ -134,6 +137,35 @@ def prefix_max(df: DataFrame, keys: Sequence[str], pos_col: str, value: str, out
     )
 
 
+def running_total(df: DataFrame, order: Sequence[str | Column], value: Column, out: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows before this one in ``order``, across the whole table.
+
+    Rows are cut into ranges of ``order``, which are stored so that they stay
+    the same for every later step.  Each range is summed up in its own task
+    and starts from the total of the ranges before it, so no task sees the
+    whole order.
+    """
+    cut = stored(
+        df.withColumn("_value", value).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()),
+        new_run_folder(df.sparkSession, "ranges"),
+    )
+    before = (Window.unboundedPreceding, -1)
+    totals = cut.groupBy("_range").agg(F.sum("_value").alias("_total"))
+    starts = totals.select(
+        "_range", F.coalesce(F.sum("_total").over(Window.orderBy("_range").rowsBetween(*before)), F.lit(0)).alias("_start"))
+    within = F.sum("_value").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(*before))
+    return (
+        cut.join(F.broadcast(starts), "_range")  # one row per range
+        .withColumn(out, F.col("_start") + F.coalesce(within, F.lit(0)))
+        .drop("_range", "_value", "_start")
+    )
+
+
+def ranked(df: DataFrame, order: Sequence[str | Column], out: str = "rank") -> DataFrame:
+    """Number all rows from 1 in ``order`` without gathering them in one task."""
+    return running_total(df, order, F.lit(1), out).withColumn(out, F.col(out) + 1)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a batch input over more tasks when its scan yields too few.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, READING_VITALS
+from vitalspark.models.common import save_json
 from vitalspark.operators import alerts, baselines, clean, features, profile, reports, scoring, windows
 from vitalspark.sources import alert_log, readings, requests
 from vitalspark.session import new_run_folder
@@ -37,6 +38,11 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings.valid_readings(read_table(spark, folder, "vital_msgs"))
 
 
+def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings as a stored table, for queries that read them several times."""
+    return stored(_readings(spark, folder), new_run_folder(spark, "readings"))
+
+
 # ---------------------------------------------------------------- records: cleaning
 
 def fill_missing(spark, folder):
@@ -71,7 +77,11 @@ def zscore_outlier_filter(spark, folder):
 
 
 def impute_and_scale(spark, folder):
-    return clean.impute_and_scale(_records(spark, folder))
+    """Scales the vitals and saves the fitted means and scales for new data and streams."""
+    records = _records(spark, folder)
+    model = clean.fit_impute_scale(records)
+    save_json(spark, {"kind": "impute_scale", **model.params()}, f"{new_run_folder(spark, 'normalizer')}/scaler")
+    return model.transform(records, ("record_id",))
 
 
 def split_features_target(spark, folder):
@@ -183,10 +193,6 @@ def roc_auc_by_label(spark, folder):
 
 # ---------------------------------------------------------------- messages and readings
 
-def land_vital_stream(spark, folder):
-    return _readings(spark, folder).drop("arrived_at")
-
-
 def quarantine_vital_msgs(spark, folder):
     return readings.quarantined_readings(read_table(spark, folder, "vital_msgs"))
 
@@ -201,7 +207,7 @@ def attach_baseline(spark, folder):
 
 
 def explain_readings(spark, folder):
-    r = _readings(spark, folder)
+    r = _parsed_once(spark, folder)
     b = baselines.attach_baseline(r.select("patient_id").distinct(), read_table(spark, folder, "patient_baselines"))
     return baselines.explain_readings(r, b)
 
@@ -211,7 +217,7 @@ def learn_baselines(spark, folder):
 
 
 def deviation_contributors(spark, folder):
-    r = _readings(spark, folder)
+    r = _parsed_once(spark, folder)
     explained = baselines.explain_readings(r, baselines.learn_baselines(r))
     return baselines.deviation_contributors(explained)
 
@@ -231,19 +237,19 @@ def rolling_mean(spark, folder):
 
 
 def sliding_windows(spark, folder):
-    return windows.sliding_windows(_readings(spark, folder), size=10, stride=1)
+    return windows.sliding_windows(_parsed_once(spark, folder), size=10, stride=1)
 
 
 def training_windows(spark, folder):
-    return windows.sliding_windows(_readings(spark, folder), size=10, stride=2)
+    return windows.sliding_windows(_parsed_once(spark, folder), size=10, stride=2)
 
 
 def window_stats(spark, folder):
-    return windows.window_stats(_readings(spark, folder))
+    return windows.window_stats(_parsed_once(spark, folder))
 
 
 def stream_windows(spark, folder):
-    return windows.stream_windows_batch(_readings(spark, folder))
+    return windows.stream_windows_batch(_parsed_once(spark, folder))
 
 
 def recent_vitals(spark, folder):
@@ -372,6 +378,10 @@ def alert_cooldown(spark, folder):
     return decided
 
 
+def cooldown_bursts(spark, folder):
+    return alerts.cooldown_bursts(_logs(spark, folder))
+
+
 def alert_messages(spark, folder):
     logs = _logs(spark, folder)
     sent = alerts.alert_cooldown(logs).where(F.col("alert_sent")).select("id")

@@ -20,7 +20,7 @@ from vitalspark.operators import clean, features, profile, scoring, windows
 from vitalspark.operators.clean import ImputeScaleModel, fit_impute_scale
 from vitalspark.session import new_run_folder
 from vitalspark.sources import readings
-from vitalspark.sources.tables import read_table
+from vitalspark.sources.tables import read_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +91,16 @@ def train_row_models(spark: SparkSession, folder: str, out: str | None = None, e
 
     Returns score summaries per model and split.
     """
-    out = out or new_run_folder(spark, "row-models")
-    records = read_table(spark, folder, "vital_records")
+    scaled, (scaler, forest, network) = fit_row_models(read_table(spark, folder, "vital_records"), epochs, seed)
+    save_models(spark, out or new_run_folder(spark, "row-models"), scaler, forest, network)
+    scored = network.transform(forest.transform(scaled).withColumnRenamed("score", "forest_score")
+                               .drop("is_anomaly", "raw_score"))
+    return _summaries(scored.withColumnRenamed("score", "autoencoder_score"), "split")
+
+
+def fit_row_models(records: DataFrame, epochs: int = 50, seed: int = 42
+                   ) -> tuple[DataFrame, tuple[ImputeScaleModel, IsolationForestModel, AutoencoderModel]]:
+    """The cleaned, scaled and split records of the row recipe, and the models fitted on their training part."""
     filled = clean.fill_missing(records, MODEL_VITALS)
     deduped = clean.dedupe(filled)
     kept = deduped.where(clean.iqr_keep_flag(deduped, MODEL_VITALS))
@@ -103,10 +111,7 @@ def train_row_models(spark: SparkSession, folder: str, out: str | None = None, e
     forest = IsolationForest(MODEL_VITALS, "record_id", seed=seed).fit(scaled.where(F.col("split") == "train"))
     network = Autoencoder(MODEL_VITALS, id_col="record_id", epochs=epochs, seed=seed).fit(
         scaled.where(F.col("split") == "train"))
-    save_models(spark, out, scaler, forest, network)
-    scored = network.transform(forest.transform(scaled).withColumnRenamed("score", "forest_score")
-                               .drop("is_anomaly", "raw_score"))
-    return _summaries(scored.withColumnRenamed("score", "autoencoder_score"), "split")
+    return scaled, (scaler, forest, network)
 
 
 def _summaries(scored: DataFrame, by: str) -> DataFrame:
@@ -132,7 +137,8 @@ def train_window_models(spark: SparkSession, folder: str, out: str | None = None
         (0.6, 0.2), ("train", "validation", "test"),
     ).withColumnRenamed("recorded_at", "ts").withColumnRenamed("record_id", "msg_id")
     scaler = fit_impute_scale(ordered.where(F.col("split") == "train"), READING_VITALS)
-    scaled = scaler.transform(ordered, keep=("msg_id", "patient_id", "ts", "split"))
+    scaled = stored(scaler.transform(ordered, keep=("msg_id", "patient_id", "ts", "split")),
+                    new_run_folder(spark, "scaled-readings"))
     parts = []
     for name in ("train", "validation", "test"):
         w = windows.sliding_windows(scaled.where(F.col("split") == name), size=10, stride=2)
@@ -181,12 +187,12 @@ def save_load_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save, reload and re-score: reports each model's parameters and the largest
     score difference between the fitted and the reloaded model (0 when exact)."""
     path = new_run_folder(spark, "round-trip")
-    train_row_models(spark, folder, path, epochs=5).collect()
-    scaler, forest, network = load_models(spark, path)
-    records = read_table(spark, folder, "vital_records").dropDuplicates(["record_id"])
-    first = detect(records, scaler, forest, network)
-    scaler2, forest2, network2 = load_models(spark, path)
-    second = detect(records, scaler2, forest2, network2)
+    records = read_table(spark, folder, "vital_records")
+    _, fitted = fit_row_models(records, epochs=5)
+    save_models(spark, path, *fitted)
+    scaler, forest, network = reloaded = load_models(spark, path)
+    distinct = records.dropDuplicates(["record_id"])
+    first, second = detect(distinct, *fitted), detect(distinct, *reloaded)
     diff = first.alias("a").join(second.alias("b"), "record_id").agg(
         F.max(F.abs(F.col("a.forest_score") - F.col("b.forest_score"))).alias("forest"),
         F.max(F.abs(F.col("a.autoencoder_score") - F.col("b.autoencoder_score"))).alias("autoencoder"),

@@ -22,15 +22,11 @@ from vitalspark.operators.sequence import spread
 READINGS_TOPIC = "vitals.readings"
 LEGACY_TOPIC = "vitals.legacy"
 
-# A decimal number written as text, e.g. "72.5" or "-3".
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# The same, also allowing the exponent a JSON number literal may carry.
+# A decimal number written as text, e.g. "72.5" or "-3", with the exponent a JSON number literal may carry.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ISO 8601 date and time with 'T', optional fraction, optional Z or +hh:mm.
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
-NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
 READING_COLUMNS = ("msg_id", "patient_id", "ts", *READING_VITALS)
 
 
@@ -48,24 +44,6 @@ def _parsed(msgs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return msgs.select("*", F.explode(F.array(parsed)).alias("j"))
 
 
-def _typed(parsed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Per key: JSON type ``t_<key>``, number ``d_<key>`` and text ``s_<key>``, each computed once.
-
-    Like the parse, they are emitted through a one-element generator so
-    that later filters reuse them instead of recomputing them.
-    """
-    j = F.col("j")
-    fields = []
-    for k in keys:
-        fields += [
-            F.schema_of_variant(j[k]).alias(f"t_{k}"),
-            F.try_variant_get(j[k], "$", "double").alias(f"d_{k}"),
-            F.try_variant_get(j[k], "$", "string").alias(f"s_{k}"),
-        ]
-    fields.append((j.isNull() | j["_corrupt"].isNotNull()).alias("malformed"))
-    return parsed.select(*[c for c in parsed.columns if c != "j"], F.inline(F.array(F.struct(*fields))))
-
-
 def iso_instant(text: Column) -> Column:
     """Instant of an ISO 8601 text; a text without zone is read as UTC."""
     has_zone = text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$")
