@@ -7,10 +7,12 @@ import json
 import math
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from vitalspark.operators import alerts, baselines, windows
+from vitalspark.operators import alerts, baselines, profile, sequence, windows
 from vitalspark.plans import catalog
 from vitalspark.sources import readings, requests
 from vitalspark.sources.tables import read_table
@@ -191,3 +193,32 @@ def test_catalog_queries_run_on_odd_rows(spark, data_dir):
     for q in (catalog.describe_vitals, catalog.correlation_matrix, catalog.patient_detail, catalog.alert_cooldown,
               catalog.explain_readings, catalog.vital_trends, catalog.kernel_density, catalog.merge_patient_stats):
         q(spark, odd).collect()
+
+
+def test_running_totals_and_ranks_across_ranges(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, None if i % 50 == 0 else int(rng.integers(0, 30)), int(rng.integers(0, 9))) for i in range(2_000)]
+    df = spark.createDataFrame(rows, "id long, k int, v int").repartition(7)
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, -r[0]))  # nulls first
+    order = [F.col("k"), F.col("id").desc()]
+    before = dict(zip([r[0] for r in ordered], np.cumsum([0] + [r[2] for r in ordered]).tolist()))
+    assert {r["id"]: r.t for r in sequence.running_total(df, order, F.col("v"), "t").collect()} == before
+    assert [r["id"] for r in sequence.ranked(df, order).orderBy("rank").collect()] == [r[0] for r in ordered]
+    assert sequence.ranked(df.where("false"), order).count() == 0
+
+
+def test_alert_bursts_equal_a_plain_walk(spark, sf001):
+    logs = spark.read.parquet(f"{sf001}/anomaly_logs.parquet")
+    sent = {r["id"]: r.alert_sent for r in alerts.alert_cooldown(logs).collect()}
+    rows = logs.where("severity in ('MEDIUM', 'HIGH')").select("patient_id", F.unix_micros("timestamp").alias("t"), "id").collect()
+    bursts: dict[str, list[list]] = {}
+    for patient, t, id in sorted(rows):
+        of = bursts.setdefault(patient, [])
+        if not of or t - of[-1][-1][0] >= 30 * 60_000_000:
+            of.append([])
+        of[-1].append((t, sent[id]))
+    got = {r.patient_id: tuple(r)[1:] for r in alerts.cooldown_bursts(logs).collect()}
+    assert got.keys() == bursts.keys() and all(b[0][1] for of in bursts.values() for b in of)
+    for patient, of in bursts.items():
+        assert got[patient] == (sum(map(len, of)), len(of), max(map(len, of)), pytest.approx(max(b[-1][0] - b[0][0] for b in of) / 60e6),
+                                max(sum(s for _, s in b) for b in of))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +86,15 @@ def test_html_escaping_of_alert_messages(spark):
     assert "<b>P</b>" not in r["html_body"] and "&lt;b&gt;P&lt;/b&gt;" in r["html_body"]
     assert "0.123" in r["text_body"] and "HIGH" in r["subject"] and "<b>P</b>" in r["subject"]
     assert "130.0" in r["text_body"] and "75.0" in r["text_body"]
+
+
+def test_correlation_of_constant_sparse_and_missing_columns(spark):
+    rows = [(0.1, 1.0, None, 3.0), (0.1, 2.0, None, 1.0), (0.1, 4.0, None, None), (0.1, 7.0, None, None), (None, 5.0, None, 8.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    from vitalspark.operators.profile import correlation_matrix
+
+    got = {(r.col_a, r.col_b): (r.n, r.r) for r in correlation_matrix(df, ("a", "b", "c", "d")).collect()}
+    assert len(got) == 16 and all(got[a, b] == got[b, a] for a, b in got)
+    assert got["a", "b"] == (4, None) and got["b", "c"] == (0, None)
+    assert got["b", "d"][0] == 3 and abs(got["b", "d"][1] - np.corrcoef([1, 2, 5], [3, 1, 8])[0, 1]) < 1e-9
+    assert len(correlation_matrix(df.where("false"), ("a", "b")).where("n = 0 and r is null").collect()) == 4

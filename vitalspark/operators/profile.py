@@ -23,7 +23,6 @@ from vitalspark.functions.stats import (
     exact_percentiles,
     one_row,
     pearson,
-    pearson_n,
 )
 from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, NORMAL_RANGES, NORMALITY_VITALS, clean_double
 from vitalspark.operators.features import normality_columns
@@ -135,17 +134,31 @@ def abnormal_ranges(records: DataFrame, ranges: dict[str, tuple[float, float]] =
     return _reshape(records, structs)
 
 
-def pairwise_correlation(df: DataFrame, columns: Sequence[str], diagonal: bool = True) -> DataFrame:
-    """``col_a, col_b, n, r`` for every unordered pair (col_a before col_b in ``columns``).
+def pair_rows(df: DataFrame, columns: Sequence[str], diagonal: bool = True) -> DataFrame:
+    """One row per (record, unordered column pair) with both values present.
 
-    All pairs are aggregated in one pass over the rows as they are.
+    Grouping these rows by pair turns a d x d correlation into one small
+    aggregate per pair, computed with map-side partial aggregation.
     """
-    values = df.select(*[clean_double(c).alias(c) for c in columns])
-    return _reshape(values, [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 pearson_n(F.col(b), F.col(a)).alias("n"), pearson(F.col(b), F.col(a)).alias("r"))
-        for i, a in enumerate(columns) for b in columns[i if diagonal else i + 1:]
-    ])
+    pairs = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns):
+            if j < i or (j == i and not diagonal):
+                continue
+            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                  clean_double(a).alias("x"), clean_double(b).alias("y")))
+    return (
+        df.select(F.explode(F.array(*pairs)).alias("_p"))
+        .select("_p.*")
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
+
+
+def pairwise_correlation(df: DataFrame, columns: Sequence[str], diagonal: bool = True) -> DataFrame:
+    """``col_a, col_b, n, r`` for every unordered pair (col_a before col_b in ``columns``)."""
+    return pair_rows(df, columns, diagonal).groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"), pearson(F.col("y"), F.col("x")).alias("r")
+    )
 
 
 def correlation_matrix(records: DataFrame, columns: Sequence[str] = MEASURED) -> DataFrame:
@@ -155,11 +168,16 @@ def correlation_matrix(records: DataFrame, columns: Sequence[str] = MEASURED) ->
     exactly; r is NULL with fewer than two complete rows or a constant column.
     Pairs without any complete row get n = 0.
     """
+    spark = records.sparkSession
+    upper = pairwise_correlation(records, columns)
+
     def pair(a: str, b: str) -> Column:
         return F.struct(F.col(a).alias("col_a"), F.col(b).alias("col_b"), "n", "r")
 
-    both = F.array_distinct(F.array(pair("col_a", "col_b"), pair("col_b", "col_a")))
-    return pairwise_correlation(records, columns).select(F.inline(both))
+    mirrored = upper.select(F.inline(F.array_distinct(F.array(pair("col_a", "col_b"), pair("col_b", "col_a")))))
+    grid = spark.createDataFrame([(a, b) for a in columns for b in columns], "col_a string, col_b string")
+    return grid.join(F.broadcast(mirrored), ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r")
 
 
 def high_correlations(matrix: DataFrame, columns: Sequence[str] = MEASURED, threshold: float = 0.5) -> DataFrame:
