@@ -32,6 +32,15 @@ NORMAL_RANGES = {
     "age": (0.0, 120.0),
 }
 
+# Narrower inclusive normal ranges of readings, for daily reports.
+STRICT_RANGES = {
+    "HR": (60.0, 100.0),
+    "SpO2": (95.0, 100.0),
+    "Temperature": (36.5, 37.5),
+    "SysBP": (90.0, 120.0),
+    "DiaBP": (60.0, 80.0),
+}
+
 # The seven vitals scored by the normality score, in scoring order.
 NORMALITY_VITALS = (
     "heart_rate",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +131,23 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     )
 
 
+def detection_quality(scored: DataFrame, models: Sequence[str], label: str = "label", line: float = 0.5) -> DataFrame:
+    """How well each score column of ``models`` finds the rows labelled 1, one row per column.
+
+    Scores from ``line`` on are flagged.  Precision, recall and the area under
+    the ROC curve are null where they have nothing to divide by.
+    """
+    rows = []
+    for name in models:
+        flagged = F.col(name) >= line
+        counts = scored.agg(F.count_if(flagged).alias("flagged"), F.count_if(flagged & (F.col(label) == 1)).alias("true_pos"))
+        rows.append(roc_auc(scored, name, label).crossJoin(counts).select(  # one row each
+            F.lit(name).alias("model"), "n_pos", "n_neg", "flagged", "true_pos",
+            (F.col("true_pos") / F.nullif("flagged", F.lit(0))).alias("precision"),
+            (F.col("true_pos") / F.nullif("n_pos", F.lit(0))).alias("recall"), "auc"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def contextual_severity(scored: DataFrame, score: str, variance: str | None = None, trend: str | None = None,
                         low: float = 0.33, medium: float = 0.67) -> DataFrame:
     """Raise scores by 10% where variance exceeds its 75th percentile and by 15% where

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, READING_VITALS
 from vitalspark.models.common import save_json
-from vitalspark.operators import alerts, baselines, clean, features, profile, reports, scoring, windows
+from vitalspark.operators import alerts, baselines, clean, daily_report, features, profile, reports, scoring, windows
 from vitalspark.sources import alert_log, readings, requests
 from vitalspark.session import new_run_folder
 from vitalspark.sources.tables import read_table, stored, table_path
@@ -249,7 +249,22 @@ def window_stats(spark, folder):
 
 
 def stream_windows(spark, folder):
-    return windows.stream_windows_batch(_parsed_once(spark, folder))
+    """Runs the keyed-state window buffers over the message table as a stream; returns what they emitted."""
+    from vitalspark.streaming import landing
+    from vitalspark.streaming import windows as live_windows
+
+    run = new_run_folder(spark, "live-windows")
+    arriving = readings.classify_readings(landing.message_stream(spark, table_path(folder, "vital_msgs"))).where(F.col("reason").isNull())
+    emitted = live_windows.stream_windows(arriving.select("msg_id", "patient_id", "arrived_at", *READING_VITALS))
+    emitted.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/out").awaitTermination()
+    return spark.read.schema(live_windows.WINDOW_OUTPUT).parquet(f"{run}/out")
+
+
+def daily_vital_report(spark, folder):
+    """The nightly report's first run, over all days."""
+    path = new_run_folder(spark, "daily-report")
+    daily_report.refresh_days(_readings(spark, folder), path, run=1)
+    return daily_report.latest_days(spark, path)
 
 
 def recent_vitals(spark, folder):
@@ -432,10 +447,12 @@ from vitalspark.plans.jobs import (
     export_to_database,
     extract_features_job,
     forest_anomaly_scores,
+    holdout_evaluation,
     publish_readings,
     save_load_models,
     train_row_models,
     train_window_models,
+    window_scores,
 )
 
 

@@ -175,12 +175,58 @@ def detection_totals(detected: DataFrame) -> DataFrame:
 
 
 def detect_batch(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
-    """Batch detection over all records with saved models (trained by the row recipe if absent)."""
+    """Batch detection over all records with saved models (trained by the row recipe if absent).
+
+    Every row carries the totals of the run: samples, anomalies and high-risk rows.
+    """
     if models is None:
         models = new_run_folder(spark, "row-models")
         train_row_models(spark, folder, models).collect()
-    scaler, forest, network = load_models(spark, models)
-    return detect(read_table(spark, folder, "vital_records").dropDuplicates(["record_id"]), scaler, forest, network)
+    records = read_table(spark, folder, "vital_records").dropDuplicates(["record_id"])
+    detected = stored(detect(records, *load_models(spark, models)), new_run_folder(spark, "detections"))
+    totals = detection_totals(detected).first().asDict()
+    return detected.select("*", *[F.lit(n).cast("long").alias(f"total_{name}") for name, n in totals.items()])
+
+
+def holdout_evaluation(spark: SparkSession, folder: str, epochs: int = 50, seed: int = 42) -> DataFrame:
+    """Fit both models on the oldest 60% of the records and measure how well they, and their
+    average, find the labelled anomalies among the newest 20%."""
+    split = clean.ordered_split(read_table(spark, folder, "vital_records").dropDuplicates(["record_id"]))
+    scaler = fit_impute_scale(split.where("split = 'train'"), MODEL_VITALS)
+    scaled = stored(scaler.transform(split, keep=("record_id", "split", "label")), new_run_folder(spark, "holdout"))
+    train, test = scaled.where("split = 'train'"), scaled.where("split = 'test' and label in (0, 1)")
+    forest = IsolationForest(MODEL_VITALS, "record_id", seed=seed).fit(train)
+    network = Autoencoder(MODEL_VITALS, id_col="record_id", epochs=epochs, seed=seed).fit(train)
+    by_forest = forest.transform(test).select("record_id", "label", *MODEL_VITALS, F.col("score").alias("isolation_forest"))
+    both = network.transform(by_forest).select("record_id", "label", "isolation_forest", F.col("score").alias("autoencoder"))
+    scored = stored(both.withColumn("combined", (F.col("isolation_forest") + F.col("autoencoder")) / 2), new_run_folder(spark, "holdout-scores"))
+    return scoring.detection_quality(scored, ("autoencoder", "isolation_forest", "combined"))
+
+
+def score_windows(ready: DataFrame, scaler: ImputeScaleModel, forest: IsolationForestModel, network: AutoencoderModel,
+                  log_above: float = 0.5) -> DataFrame:
+    """Scores, grade and status of flat reading windows (column ``window``), as the live job computes them."""
+    n = len(READING_VITALS)
+    mean = F.array(*[F.lit(scaler.centre[c]).cast("double") for c in READING_VITALS])
+    scale = F.array(*[F.lit(scaler.scale[c]).cast("double") for c in READING_VITALS])
+    scaled = ready.withColumn("vector", F.transform("window", lambda x, i: (x - F.get(mean, i % n)) / F.get(scale, i % n)))
+    by_forest = forest.transform(scaled).withColumnRenamed("score", "isolation_forest_score")
+    both = network.transform(by_forest, F.col("vector")).withColumnRenamed("score", "autoencoder_score")
+    score = (F.col("autoencoder_score") + F.col("isolation_forest_score")) / 2
+    return both.withColumn("anomaly_score", score).select(
+        "msg_id", "patient_id", "ts", "autoencoder_score", "isolation_forest_score", "anomaly_score",
+        grade("anomaly_score").alias("severity"),
+        F.when(F.col("anomaly_score") > log_above, "anomaly_detected").otherwise("normal").alias("status"))
+
+
+def window_scores(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Score and grade every 10-reading window with saved models (trained by the window recipe if absent)."""
+    if models is None:
+        models = new_run_folder(spark, "window-models")
+        train_window_models(spark, folder, models).collect()
+    arrived = stored(readings.valid_readings(read_table(spark, folder, "vital_msgs")), new_run_folder(spark, "readings"))
+    ready = windows.stream_windows_batch(arrived, keep=("ts",)).where("status = 'ready'")
+    return score_windows(ready, *load_models(spark, models))
 
 
 def save_load_models(spark: SparkSession, folder: str) -> DataFrame:
