@@ -14,8 +14,6 @@ from vitalspark.sources.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 24
 ALLOWED, BLOCKED = ("example.net/en/", "org/fr/"), ("net/", "example.com/de/")
-#: Host parts that mark a site as unwanted, for want of reviewed URLs.
-UNWANTED_TERMS = ("casino", "pills", "bets", "ads", "spam")
 
 
 def tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
@@ -43,7 +41,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's URL judged by site rules, else by its spelling."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    model = url_filter.fit_urls(pages.select("url", url_filter.labelled_by_terms(F.col("url"), UNWANTED_TERMS).alias("label")))
+    model = url_filter.fit_known_unwanted(pages, url_filter.known_unwanted(F.col("url")))
     return url_filter.judge_urls(pages, model, ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict", "score")
 
 

@@ -16,6 +16,17 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Labelled URLs to learn from, at most: those with the smallest hashes.
 MAX_TRAINING_ROWS = 20_000
 
+#: Parts of host names that mark unwanted sites, by the kinds of site that web blocklists usually hold.
+UNWANTED_SITES = {
+    "gambling": "bet bets betting bingo blackjack bookmaker casino casinos gambling jackpot poker roulette slots "
+                "apuestas sportwetten tragaperras wetten",
+    "adult": "adult camgirls escort escorts erotic erotica hentai nudes porn porno sexcam xxx erotik erotique erotico",
+    "medicine sales": "cialis pills steroids tramadol viagra xanax potenzmittel",
+    "advertising": "ads adserver adverts clicktrack popads popunder publicidad publicite werbung",
+    "spam and fraud": "linkfarm malware phishing scam scams spam spyware",
+    "piracy": "keygen serialz torrent torrents warez",
+}
+
 
 def host_of(url: Column) -> Column:
     """From the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case; empty without ``://``."""
@@ -40,9 +51,14 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def labelled_by_terms(url: Column, terms: Sequence[str]) -> Column:
-    """1.0 if a part of the host, between dots and hyphens, is one of ``terms``, else 0.0: labels where reviewers gave none."""
-    return F.arrays_overlap(F.split(host_of(url), r"[.\-]"), F.array(*[F.lit(t) for t in terms])).cast("double")
+def known_unwanted(url: Column, sites: dict[str, str] = UNWANTED_SITES) -> Column:
+    """Whether a part of the host, between dots and hyphens, is one of the words of ``sites``.
+
+    False says nothing about a site: it may be wanted, or unwanted under
+    another name.
+    """
+    words = F.array(*[F.lit(w) for kind in sites.values() for w in kind.split()])
+    return F.coalesce(F.arrays_overlap(F.split(host_of(url), r"[.\-]"), words), F.lit(False))
 
 
 def _spelling(url: Column) -> Column:
@@ -68,10 +84,14 @@ def _suffix(url: Column) -> Column:
 
 
 class UrlModel:
-    """Boosted trees over a URL's spelling and its suffix's record, as one Spark column."""
+    """Boosted trees over a URL's spelling and its suffix's record, as one Spark column.
+
+    ``found`` is the share of the unwanted URLs that the labels mark; the
+    trees' likelihood of a label is divided by it.
+    """
 
-    def __init__(self, trees: list, suffixes: dict[str, float], usual: float):
-        self.trees, self.suffixes, self.usual = trees, suffixes, usual
+    def __init__(self, trees: list, suffixes: dict[str, float], usual: float | None, found: float = 1.0):
+        self.trees, self.suffixes, self.usual, self.found = trees, suffixes, usual, found
 
     def _features(self, url: Column) -> Column:
         record = F.lit(self.usual)
@@ -81,10 +101,10 @@ class UrlModel:
         return F.concat(_spelling(url), F.array(record))
 
     def score(self, url: Column) -> Column:
-        """Likelihood (0 to 1) that a URL is unwanted; a null URL counts as empty."""
+        """Likelihood (0 to 1) that a URL is unwanted, null if nothing was learned; a null URL counts as empty."""
         url = F.coalesce(url, F.lit(""))
         if not self.trees:
-            return F.lit(self.usual)
+            return F.lit(self.usual).cast("double")
 
         def add(features: Column) -> Column:
             values, total = [features[i] for i in range(10)], F.lit(0.0)
@@ -93,7 +113,7 @@ class UrlModel:
                 for conditions, value in leaves:
                     leaf = F.when(holds(conditions, values), weight * value).otherwise(leaf)
                 total += leaf
-            return 1 / (1 + F.exp(-2 * total))
+            return F.least(F.lit(1.0), 1 / (1 + F.exp(-2 * total)) / self.found)
 
         return let(self._features(url), add)
 
@@ -120,12 +140,28 @@ def fit_urls(labelled: DataFrame, url: str = "url", label: str = "label", n_tree
     return UrlModel(tree_paths(boosted), record.suffixes, usual)
 
 
+def fit_known_unwanted(urls: DataFrame, known: Column, url: str = "url") -> UrlModel:
+    """Learn from URLs of which ``known`` marks some unwanted ones, while any other may be wanted or not.
+
+    The trees learn how likely a URL is to be marked.  Among unwanted URLs
+    that likelihood is the share that is marked, taken from the marked ones
+    (Elkan and Noto, 2008), so dividing by it gives the likelihood to be
+    unwanted.  With no URL marked, nothing is learned and scores are null.
+    """
+    marked = urls.where(F.col(url).isNotNull()).select(F.col(url).alias("url"), known.cast("int").alias("label"))
+    model = fit_urls(marked)
+    if not model.usual:
+        return UrlModel([], {}, None)
+    found = marked.where("label = 1").agg(F.avg(model.score(F.col("url")))).first()[0]
+    return UrlModel(model.trees, model.suffixes, model.usual, found)
+
+
 def judge_urls(pages: DataFrame, model: UrlModel, allow: Sequence[str] = (), block: Sequence[str] = (), url: str = "url",
                threshold: float = 0.5) -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that decided (else null), ``score`` and ``verdict`` (allow or block).
 
     Null and odd URLs have an empty host and path and get the model's
-    verdict.  Input columns of these names are replaced.
+    verdict.  A null score allows.  Input columns of these names are replaced.
     """
     u = F.col(url)
     rule = fitting_rule(host_of(u), path_of(u), [*allow, *block])
