@@ -176,6 +176,17 @@ def test_rule_counts_equal_plain_python(docs, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_stop_words_judge_only_long_texts_of_known_languages(spark):
+    # Made up for the test: ten words with one stop word before a comma, then 60 words each without any but the last.
+    plain = " ".join(f"wander{i}" for i in range(60))
+    rows = [(1, "de", "Boote fahren langsam gen Norden, vorbei, Inseln, weiter, Den, Hafen."), (2, "en", " ".join(plain.split()[:12])),
+            (3, "en", plain), (4, "en-GB", plain), (5, "pl", plain), (6, None, plain), (7, "fr", plain + " «De», (la)")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    got = {r.doc_id: r for r in judged.collect()}
+    assert {i for i, r in got.items() if r.kept} == {1, 2, 5, 6, 7}
+    assert got[1].counts.n_stop_words == 1 and got[7].counts.n_stop_words == 2
+
+
 def test_quality_model_separates_held_out_texts(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     texts, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ STOP_WORDS = ("the of and to in is that for it as with on by are this or an be f
               "de la le et les des en un une du que dans pour est au "
               "el los las y a se del por con una su para es").split()
 
+#: Languages of the stop words, as two-letter codes.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+#: Words from which a share of stop words says something: in fewer, the least share of 0.02 is less than one word.
+STOP_WORDS_FROM = 50
+#: What may stand around a word and is no part of it.
+PUNCTUATION = string.punctuation + "«»‹›„“”‚‘’…–—¿¡"
+
 #: Counts that any text must satisfy, whatever the other thresholds: name, least, most.
 BASE_RULES = (("n_words", 10, None), ("repeat_percent", None, 20))
 
@@ -58,7 +67,8 @@ def text_counts(text: Column) -> Column:
     """Struct of the counts of a whole text (longs). A null text has none of anything.
 
     ``n_words``; ``word_chars``: code points in words; ``n_symbols``;
-    ``n_marks``: ! and ?; ``n_stop_words``; ``n_lines``: lines with a word;
+    ``n_marks``: ! and ?; ``n_stop_words``, without regard to case and
+    punctuation around them; ``n_lines``: lines with a word;
     ``n_dup_lines``: those equal to an earlier line; ``n_repeat_words``.
     """
     text = F.coalesce(text, F.lit(""))
@@ -75,7 +85,7 @@ def text_counts(text: Column) -> Column:
             "word_chars": F.length(text) - number(BLANKS),
             "n_symbols": number("#*$%&|<>"),
             "n_marks": number("!?"),
-            "n_stop_words": F.size(F.filter(w, lambda x: F.array_contains(stop, F.lower(x)))),
+            "n_stop_words": F.size(F.filter(w, lambda x: F.array_contains(stop, F.btrim(F.lower(x), F.lit(PUNCTUATION))))),
             "n_lines": c["all"],
             "n_dup_lines": c["all"] - c["distinct"],
             "n_repeat_words": _covered(w),
@@ -97,24 +107,34 @@ def _ratios(c: Column) -> dict[str, Column]:
     }
 
 
-def passes(counts: Column, rules: tuple = RULES) -> Column:
-    """Whether a text with these counts stays inside all thresholds."""
+def passes(counts: Column, rules: tuple = RULES, language: Column | None = None) -> Column:
+    """Whether a text with these counts stays inside all thresholds.
+
+    The share of stop words counts only in texts of ``STOP_WORDS_FROM`` words
+    or more whose language, a code like ``en`` or ``en-GB``, has stop words here.
+    """
     ratios, inside = _ratios(counts), F.lit(True)
+    code = F.regexp_extract(F.lower(F.lit(None).cast("string") if language is None else language), "^[a-z]+", 0)
+    telling = F.coalesce(code.isin(*STOP_WORD_LANGUAGES), F.lit(False)) & (counts["n_words"] >= STOP_WORDS_FROM)
     for name, least, most in rules:
+        within = F.lit(True)
         if least is not None:
-            inside &= ratios[name] >= least
+            within &= ratios[name] >= least
         if most is not None:
-            inside &= ratios[name] <= most
+            within &= ratios[name] <= most
+        inside &= (within | ~telling) if name == "stop_word_share" else within
     return inside
 
 
-def judge(docs: DataFrame, text: str = "text", rules: tuple = RULES) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", rules: tuple = RULES, language: str = "lang") -> DataFrame:
     """``docs`` with ``counts``, ``base_failed`` and ``kept``; input columns of these names are replaced.
 
     Null, empty and blank texts have no words and fail the base rules.  Equal
-    rows get equal verdicts, and an empty table gives an empty one.
+    rows get equal verdicts, and an empty table gives an empty one.  Without
+    a column ``language``, no text is rejected for its stop words.
     """
+    spoken = F.col(language) if language in docs.columns else None
     counted = docs.withColumn("counts", text_counts(F.col(text)))
     base = passes(F.col("counts"), BASE_RULES)
     return counted.select(*[c for c in counted.columns if c not in ("base_failed", "kept")],
-                          (~base).alias("base_failed"), (base & passes(F.col("counts"), rules)).alias("kept"))
+                          (~base).alias("base_failed"), (base & passes(F.col("counts"), rules, spoken)).alias("kept"))

@@ -88,6 +88,6 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and whether the quality rules keep it."""
-    judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "lang", "text"))
     return judged.select("doc_id", *[F.col("counts")[c].alias(c) for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")
