@@ -29,10 +29,16 @@ def pass_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a stored number, since ids may repeat or be null.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered, id="_row").join(numbered.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"].alias("_row"))
+    copies = groups.select("_row").join(first, "_row", "left_anti")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

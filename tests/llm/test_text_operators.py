@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vitalspark.llm import bpe, chat, mixing, quality_model, quality_rules, queries, shards, simhash, sketches, token_counts, url_filter
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,6 +93,14 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, monkeypatch):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    # Made up for the test: four texts without words in common; ids repeat or are missing.
+    a, b, c, d = (" ".join(f"{w}{i}" for i in range(40)) for w in ("north", "boat", "tea", "wander"))
+    rows = [(7, a), (7, a), (3, a), (3, a), (None, a), (None, b), (None, b), (3, c), (5, d), (5, d)]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (None, b), (3, c), (5, d)])
+
+
 def test_chain_of_close_fingerprints_is_one_component(spark):
     chain = [sum(1 << b for b in range(4 * i)) for i in range(12)]
     prints = spark.createDataFrame([(i, b if b < 1 << 63 else b - (1 << 64)) for i, b in enumerate(chain)], "id long, bits long")
