@@ -40,3 +40,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_key_data(rows: DataFrame, keyed: DataFrame, key: str, copies: str, parts: int = 10_000) -> DataFrame:
+    """``rows`` joined on ``key`` to ``keyed``, which has one row per key and in ``copies`` its number of rows.
+
+    Keys that hold more than one in ``parts`` rows, at most ``parts`` keys,
+    are broadcast, so that no task gathers the rows of a frequent key.  The
+    others are joined by an exchange.  Both tables should be stored, as both
+    are read more than once.
+    """
+    total = keyed.agg(F.sum(copies)).first()[0] or 0
+    frequent = F.col(copies) * parts > total
+    hot, rest = keyed.where(frequent).drop(copies), keyed.where(~frequent).drop(copies)
+    return rows.join(F.broadcast(hot), key).unionByName(
+        rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key))

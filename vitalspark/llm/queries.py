@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import bpe, mixing, quality_model, quality_rules, shards, simhash, token_counts, url_filter
+from vitalspark.llm import (
+    bpe,
+    fill_in_middle,
+    mixing,
+    quality_model,
+    quality_rules,
+    setsketch,
+    shards,
+    simhash,
+    token_counts,
+    url_filter,
+    whitening,
+)
 from vitalspark.llm.common import materialize, send_few_texts
 from vitalspark.sources.tables import read_table
 
@@ -91,3 +103,27 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "lang", "text"))
     return judged.select("doc_id", *[F.col("counts")[c].alias(c) for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first 32 whitened components."""
+    return whitening.whiten(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of every document for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    send_few_texts(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = docs.withColumn("cut", fill_in_middle.cuts(F.col("text"), F.col("doc_id")))
+    moved = cut.select("doc_id", "cut", fill_in_middle.transformed(F.col("text"), F.col("cut")).alias("output"))
+    both = moved.select("*", fill_in_middle.restored(F.col("output"), F.col("cut")["form"]).alias("restored"))
+    cut_up = F.col("cut")["form"] != fill_in_middle.PLAIN
+    return both.select(
+        "doc_id", "cut.n", "cut.form", F.when(cut_up, F.col("cut")["low"]).alias("prefix_chars"),
+        F.when(cut_up, F.col("cut")["high"] - F.col("cut")["low"]).alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def shingle_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts with nearly the same five-word shingles, and whether it is the one to keep."""
+    return setsketch.near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
