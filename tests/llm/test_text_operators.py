@@ -251,6 +251,9 @@ def test_chat_layouts_read_back(spark):
         ('{"messages":[{"role":"user","content":"hi"},{"role":"assistant","content":null}],"id":4}', [("user", "hi"), ("assistant", "")]),
         ('{"conversations":[{"from":"human","value":"a"},{"from":"gpt","value":"b"}]}', [("user", "a"), ("assistant", "b")]),
         ('{"instruction":"do","output":"done"}', [("user", "do"), ("assistant", "done")]),
+        ('{"instruction":"do","output":"done","input":null,"x":{"y":[1]}}', [("system", "do"), ("user", ""), ("assistant", "done")]),
+        ('{"prompt":"unused","messages":[{"function_call":{"role":"x","n":[1]},"role":"model","content":"é"},{"content":"b"}]}', [("assistant", "é"), ("", "b")]),
+        ('{"messages":[]}', []), ('{"messages":["hi"]}', None), ("[1]", None),
         ("not json", None), (None, None), ('{"other":1}', None)]
     rows = spark.createDataFrame([(i, r, None) for i, (r, _) in enumerate(records)], "id int, record string, loss string")
     attack = spark.range(1).select(F.lit(99).alias("id"), F.to_json(F.struct(F.lit(forged).alias("prompt"), F.lit(forged).alias("completion"))).alias("record"), F.lit(None).cast("string").alias("loss"))
@@ -262,6 +265,17 @@ def test_chat_layouts_read_back(spark):
     assert [tuple(t) for t in got[99].turns] == [("user", forged), ("assistant", forged)] and got[99].learned == [forged]
 
 
+def test_very_long_chat_texts_are_kept(spark):
+    # Made up: one turn of 25 million characters, as JSON and as table rows.
+    long = F.repeat(F.lit("tea é"), 5_000_000)
+    turns = spark.range(2).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("assistant").alias("role"),
+                                  F.when(F.col("id") == 0, long).otherwise("short").alias("text"))
+    json = spark.range(1).select(F.to_json(F.struct(F.lit("hi").alias("prompt"), long.alias("response"))).alias("record"))
+    for records, lengths in ((chat.conversation_records(turns), [25_000_000, 5]), (json, [2, 25_000_000])):
+        done = chat.format_records(records).select("layout", F.transform(chat.read_turns(F.col("formatted")), lambda t: F.length(t["text"])).alias("n"))
+        assert [(r.layout is None, r.n) for r in done.collect()] == [(False, lengths)]
+
+
 def test_sketches_estimate_containment():
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))

@@ -1,9 +1,10 @@
 """Chat formatting: records of any known layout become one marked text with a loss mask.
 
-A record is a JSON object.  The paths of its nested fields are hashed to a
-fingerprint, which selects the mapping from that layout to turns.  Control
-strings inside texts are escaped, so that no text can forge a turn, and the
-formatted text reads back exactly.
+A record may come as a JSON object or as ready fields.  The paths of its
+nested fields are hashed to fingerprints, which select the first layout that
+the record has all fields of, and with it the mapping from fields to turns.
+Control strings inside texts are escaped, so that no text can forge a turn,
+and the formatted text reads back exactly.
 """
 
 from __future__ import annotations
@@ -20,49 +21,55 @@ START, SAYS, END = "<|turn|>", "<|text|>", "<|end|>\n"
 #: What must never appear in a formatted text but as control: the markers here, and those of other common templates.
 CONTROL = r"(?=\||/?s>|/?INST\]|<SYS>>|</SYS>>)"
 
-#: Fields that tell layouts apart, as a pattern in the schema of a record.
-FIELDS = {
-    "messages.role": r"\bmessages: ARRAY<OBJECT<[^>]*\brole: ",
-    "messages.content": r"\bmessages: ARRAY<OBJECT<[^>]*\bcontent: ",
-    "conversations.from": r"\bconversations: ARRAY<OBJECT<[^>]*\bfrom: ",
-    "conversations.value": r"\bconversations: ARRAY<OBJECT<[^>]*\bvalue: ",
-    "instruction": r"^OBJECT<(?:.*, )?instruction: ",
-    "input": r"^OBJECT<(?:.*, )?input: ",
-    "output": r"^OBJECT<(?:.*, )?output: ",
-    "prompt": r"^OBJECT<(?:.*, )?prompt: ",
-    "completion": r"^OBJECT<(?:.*, )?completion: ",
-    "response": r"^OBJECT<(?:.*, )?response: ",
-}
-
-#: Per layout: its field paths, and its turns as (role, path of the text), or as (array, role field, text field).
+#: Fields that hold a list of turns.
+LISTS = ("messages", "conversations")
+
+#: Layouts in the order they are tried: name, field paths, and turns as (role, field), or as (list, role field, text field).
 LAYOUTS = (
-    (("messages.role", "messages.content"), ("messages", "role", "content")),
-    (("conversations.from", "conversations.value"), ("conversations", "from", "value")),
-    (("instruction", "output"), (("user", "instruction"), ("assistant", "output"))),
-    (("instruction", "input", "output"), (("system", "instruction"), ("user", "input"), ("assistant", "output"))),
-    (("prompt", "completion"), (("user", "prompt"), ("assistant", "completion"))),
-    (("prompt", "response"), (("user", "prompt"), ("assistant", "response"))),
+    ("messages", ("messages.role", "messages.content"), ("messages", "role", "content")),
+    ("conversations", ("conversations.from", "conversations.value"), ("conversations", "from", "value")),
+    ("instruction with input", ("instruction", "input", "output"), (("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    ("instruction", ("instruction", "output"), (("user", "instruction"), ("assistant", "output"))),
+    ("completion", ("prompt", "completion"), (("user", "prompt"), ("assistant", "completion"))),
+    ("response", ("prompt", "response"), (("user", "prompt"), ("assistant", "response"))),
 )
 
 #: Other names of roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
-TURNS = "array<struct<role string, text string>>"
+#: Spark's reader otherwise refuses texts above 20 million characters.
+ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1)}
+MESSAGES = "array<map<string, string>>"
+
+
+def fields(texts: Column, **lists: Column) -> Column:
+    """A record's fields: a map of all that hold a text, and the ``LISTS`` it has, as arrays of maps."""
+    return F.struct(F.coalesce(texts, F.create_map().cast("map<string, string>")).alias("texts"),
+                    *[lists.get(name, F.lit(None)).cast(MESSAGES).alias(name) for name in LISTS])
 
 
-def layout_fingerprint(record: Column) -> Column:
-    """Hash of the known field paths that a JSON record has; the same for all records of a layout."""
-    return let(F.schema_of_variant(F.try_parse_json(record)), lambda schema: F.xxhash64(F.concat_ws(
-        ",", *[F.when(schema.rlike(pattern), path) for path, pattern in FIELDS.items()])))
+def json_fields(record: Column) -> Column:
+    """``fields`` of a JSON object; none for anything else. Nested values count as their JSON text."""
+    return let(F.from_json(record, "map<string, string>", ANY_LENGTH), lambda top: fields(
+        top, **{name: F.from_json(F.try_element_at(top, F.lit(name)), MESSAGES, ANY_LENGTH) for name in LISTS}))
 
 
-def _of_paths(paths: tuple[str, ...]) -> Column:
-    return F.xxhash64(F.lit(",".join(p for p in FIELDS if p in paths)))
+def field_paths(record: Column) -> Column:
+    """The paths of all nested fields of a record. An empty list has every path that a layout asks of it."""
+    paths = F.map_keys(record["texts"])
+    for name in LISTS:
+        keys = F.array_distinct(F.flatten(F.transform(F.filter(record[name], lambda m: m.isNotNull()), F.map_keys)))
+        asked = F.array(*[F.lit(p) for _, layout, _ in LAYOUTS for p in layout if p.startswith(f"{name}.")])
+        found = F.when(F.size(record[name]) == 0, asked).otherwise(F.transform(keys, lambda k: F.concat(F.lit(f"{name}."), k)))
+        paths = F.concat(paths, F.coalesce(found, F.array().cast("array<string>")))
+    return paths
 
 
-def turns_of(record: Column) -> Column:
-    """The turns (role, text) of a JSON record; null for an unknown layout or broken JSON. Null texts and roles are empty."""
-    value = F.try_parse_json(record)
+def read_record(record: Column) -> Column:
+    """Struct of a record's ``layout`` and its ``turns`` (role, text); both null if it has all fields of no layout.
+
+    Fields that no layout asks for change nothing.  Null texts and roles are empty.
+    """
 
     def turn(role: Column, text: Column) -> Column:
         role = F.coalesce(role, F.lit(""))
@@ -71,21 +78,20 @@ def turns_of(record: Column) -> Column:
         return F.struct(role.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
     def of_message(role: str, text: str) -> Callable[[Column], Column]:
-        return lambda message: turn(message[role], message[text])
+        return lambda message: turn(F.try_element_at(message, F.lit(role)), F.try_element_at(message, F.lit(text)))
 
-    def by(fingerprint: Column) -> Column:
-        found = F.lit(None).cast(TURNS)
-        for paths, mapping in LAYOUTS:
+    def by(paths: Column) -> Column:
+        found = F.lit(None)
+        for name, asked, mapping in reversed(LAYOUTS):
             if isinstance(mapping[0], str):
-                array, role, text = mapping
-                said = F.try_variant_get(value, f"$.{array}", f"array<struct<`{role}` string, `{text}` string>>")
-                turns = F.transform(said, of_message(role, text))
+                turns = F.transform(record[mapping[0]], of_message(*mapping[1:]))
             else:
-                turns = F.array(*[turn(F.lit(role), F.try_variant_get(value, f"$.{path}", "string")) for role, path in mapping])
-            found = F.when(fingerprint == _of_paths(paths), turns).otherwise(found)
+                turns = F.array(*[turn(F.lit(role), F.try_element_at(record["texts"], F.lit(field))) for role, field in mapping])
+            fingerprint = F.xxhash64(F.array_join(F.array_intersect(F.array(*map(F.lit, asked)), paths), ","))
+            found = F.when(fingerprint == F.xxhash64(F.lit(",".join(asked))), F.struct(F.lit(name).alias("layout"), turns.alias("turns"))).otherwise(found)
         return found
 
-    return let(layout_fingerprint(record), by)
+    return let(field_paths(record), by)
 
 
 def escape(text: Column) -> Column:
@@ -135,22 +141,28 @@ def read_loss(formatted: Column, loss: Column) -> Column:
 
 
 def format_records(records: DataFrame, record: str = "record", learn: str = "assistant") -> DataFrame:
-    """``records`` with ``formatted`` and ``loss``; both are null for records of no known layout.
+    """``records`` with ``layout``, ``formatted`` and ``loss``.
 
-    Input columns of these names are replaced.  Equal records give equal
-    texts; a record without turns gives an empty text.
+    ``record`` holds JSON texts or ``fields``.  All three are null for a
+    record that has no known layout or is no JSON object, which is how to
+    find and report those.  Input columns of these names are replaced.
+    Equal records give equal texts; a record without turns gives an empty text.
     """
-    done = format_turns(turns_of(F.col(record)), learn)
-    kept = [c for c in records.columns if c not in ("formatted", "loss")]
-    return records.select(*kept, done.alias("_done")).select(*kept, "_done.formatted", "_done.loss")
+    value = F.col(record)
+    if records.schema[record].dataType.typeName() == "string":
+        value = json_fields(value)
+    kept = [c for c in records.columns if c not in ("layout", "formatted", "loss")]
+    read = records.select(*kept, let(value, read_record).alias("_read"))
+    return read.select(*kept, "_read.layout", format_turns(F.col("_read")["turns"], learn).alias("_done")).select(
+        *kept, "layout", "_done.formatted", "_done.loss")
 
 
-def conversations_as_records(rows: DataFrame, id: str = "conv_id") -> DataFrame:
-    """One JSON record in the messages layout per conversation, from one row per turn.
+def conversation_records(rows: DataFrame, id: str = "conv_id") -> DataFrame:
+    """One ``record`` in the messages layout per conversation, from one row per turn.
 
     Turns keep their order by ``turn`` (null first; ties by role and text).
     Repeated rows stay.  A conversation must fit in one row, as its result does.
     """
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
-    messages = F.transform(F.array_sort(F.collect_list(said)), lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content")))
-    return rows.groupBy(id).agg(F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    messages = F.transform(F.array_sort(F.collect_list(said)), lambda m: F.create_map(F.lit("role"), m["role"], F.lit("content"), m["content"]))
+    return rows.groupBy(id).agg(fields(F.lit(None), messages=messages).alias("record"))

@@ -81,8 +81,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id:
     chosen = labels.where(F.col(label).isin(0, 1)).select(F.col(id).alias("of"), F.col(label).cast("double").alias("label")).orderBy(
         F.xxhash64("of"), "of").limit(MAX_TRAINING_ROWS)
     # The chosen labels are bounded, so they go to the texts and not the texts to them.
-    rows = materialize(docs.join(F.broadcast(chosen), docs[id] == F.col("of")).select(
-        "of", "label", text_statistics(docs[text]).alias("statistics")).repartition(1).sortWithinPartitions("of"), "quality-model")
+    texts = docs.select(F.col(id).alias("of"), F.col(text).alias("text"))
+    rows = materialize(texts.join(F.broadcast(chosen), "of").select(
+        "of", "label", text_statistics(F.col("text")).alias("statistics")).repartition(1).sortWithinPartitions("of"), "quality-model")
     classes = [r.label for r in rows.select("label").distinct().collect()]
     if len(classes) < 2:
         return QualityModel([], {0.0: -50.0, 1.0: 50.0}[classes[0]] if classes else 0.0)

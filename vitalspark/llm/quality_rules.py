@@ -126,6 +126,11 @@ def passes(counts: Column, rules: tuple = RULES, language: Column | None = None)
     return inside
 
 
+def keeps(text: Column, language: Column | None = None, rules: tuple = RULES) -> Column:
+    """Whether the base rules and ``rules`` keep a text. Null, empty and blank texts fail."""
+    return let(text_counts(text), lambda counts: passes(counts, BASE_RULES) & passes(counts, rules, language))
+
+
 def judge(docs: DataFrame, text: str = "text", rules: tuple = RULES, language: str = "lang") -> DataFrame:
     """``docs`` with ``counts``, ``base_failed`` and ``kept``; input columns of these names are replaced.
 

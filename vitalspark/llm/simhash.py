@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from vitalspark.llm.common import materialize
+from vitalspark.llm.common import materialize, with_key_data
 from vitalspark.llm.components import connected_components
 
 #: Shingles hashed at a time, so that a very long text needs no more memory than this.
@@ -150,9 +150,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id", shi
     """
     hashed = materialize(docs.select(F.col(id).cast("long").alias("id"), fingerprint(F.col(text), shingle, seed).alias("bits")),
                          "fingerprints")
-    prints = materialize(hashed.groupBy("bits").agg(F.min("id").alias("id")), "fingerprints")
-    components = connected_components(near_links(prints.where("id is not null"), max_bits))
-    of_print = prints.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "bits", F.coalesce("component", "id").alias("component_id"))
-    return hashed.join(of_print, "bits").select(
+    prints = materialize(hashed.groupBy("bits").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "fingerprints")
+    components = connected_components(near_links(prints.where("id is not null").drop("copies"), max_bits))
+    of_print = materialize(prints.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "bits", "copies", F.coalesce("component", "id").alias("component_id")), "fingerprints")
+    return with_key_data(hashed, of_print, "bits", "copies").select(
         F.col("id").alias(id), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
