@@ -1,8 +1,10 @@
 """From raw documents to token ids: quality model, quality rules, near-duplicates, mixing, encoding.
 
 Each stage takes what its predecessor kept, as a stored table with the
-columns of ``documents``, and passes on rows of the same columns.  The last
-one returns token ids.
+columns of ``documents``, and passes on rows of the same columns, whatever
+further columns there are and what they are called.  The last one returns
+token ids.  Ids may repeat or be null: such rows are documents of their own.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,19 +15,22 @@ from pyspark.sql import functions as F
 from vitalspark.llm import queries
 from vitalspark.llm.common import materialize
 from vitalspark.llm.mixing import Mix
-from vitalspark.llm.quality_rules import judge
+from vitalspark.llm.quality_rules import keeps
 from vitalspark.llm.simhash import near_duplicates
 from vitalspark.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality model, learned from the labels, does not reject."""
+    """Documents that the quality model, learned from the labels, does not reject.
+
+    Null and empty texts are scored like any other; equal texts share their fate.
+    """
     return docs.where(queries.learned_quality(spark, folder).score(F.col("text")) >= 0.5)
 
 
 def pass_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return judge(docs).where("kept").select(*docs.columns)
+    """Documents that the quality rules keep. Null, empty and blank texts go, as they have no words."""
+    return docs.where(keeps(F.col("text"), F.col("lang") if "lang" in docs.columns else None))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,12 +47,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in the shares that the sources' weights ask for, repeated or left out, and shuffled."""
+    """The documents in the shares that the sources' weights ask for, repeated or left out, and shuffled.
+
+    A null source is a source of its own.  Texts without words have no size, so they take no share.
+    """
     return Mix(docs).rows(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each row, their number, and digests of the ids and of the text that they decode to."""
+    """Token ids of each row, their number, and digests of the ids and of the text that they decode to.
+
+    A null text counts as empty and has no tokens.  Repeated rows are encoded each.
+    """
     return queries.encoded(docs, queries.tokenizer(spark))
 
 
