@@ -117,7 +117,7 @@ def test_cooldown_matches_sequential_python(spark, sf001):
         if send:
             state[row.patient_id] = (row.timestamp, r)
         expected[row.id] = send
-    got = {r["id"]: r["alert_sent"] for r in alerts.alert_cooldown(logs, chunk_rows=5).collect()}
+    got = {r["id"]: r["alert_sent"] for r in alerts.alert_cooldown(logs, span_minutes=1).collect()}
     assert got == expected
 
 

@@ -4,12 +4,14 @@ combining, explanation and the alert cooldown."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalspark.functions.vitals import grade
+from vitalspark.functions.times import utc_clock, utc_iso
+from vitalspark.functions.vitals import SEVERITY_RANK, grade
 from vitalspark.operators import alerts, baselines, features, scoring
 
 
@@ -70,12 +72,30 @@ def test_cooldown_sequence(spark):
     rows = [(i, "P", t0 + dt.timedelta(minutes=m), s) for i, (m, s) in enumerate(seq)]
     rows += [(100 + i, "Q", t0 + dt.timedelta(minutes=m), s) for i, (m, s) in enumerate(seq)]
     logs = spark.createDataFrame(rows, "id long, patient_id string, timestamp timestamp, severity string")
-    for chunk in (2, 1_000_000):
-        out = {r["id"]: r["alert_sent"] for r in alerts.alert_cooldown(logs, chunk_rows=chunk).collect()}
+    for span in (1, 1_000_000):
+        out = {r["id"]: r["alert_sent"] for r in alerts.alert_cooldown(logs, span_minutes=span).collect()}
         assert [out[i] for i in range(7)] == [True, False, True, False, True, True, False]
         assert [out[100 + i] for i in range(7)] == [True, False, True, False, True, True, False]
 
 
+def test_one_unbroken_burst_is_decided_in_pieces(spark):
+    rng, t0 = random.Random(8), dt.datetime(2026, 3, 1)
+    rows, minute = [], 0
+    for i in range(3_000):  # four weeks without a gap of half an hour, some rows at the same moment
+        minute += rng.choice([0, 1, 5, 12, 29])
+        rows.append((i, "P", t0 + dt.timedelta(minutes=minute), rng.choice(["MEDIUM"] * 9 + ["HIGH"])))
+    logs = spark.createDataFrame(rows, "id long, patient_id string, timestamp timestamp, severity string").repartition(4)
+    state, expected = None, {}
+    for i, _, at, severity in rows:
+        expected[i] = False
+        if severity != "LOW":
+            expected[i], state = alerts.cooldown_step(state, int((at - t0).total_seconds() * 1e6), SEVERITY_RANK[severity], 30 * 60_000_000)
+    assert {r["id"]: r["alert_sent"] for r in alerts.alert_cooldown(logs).collect()} == expected
+    linked = alerts.linked_alerts(logs)
+    assert linked.where("starts").count() == 1
+    assert alerts.alert_cooldown(logs.limit(0)).count() == 0
+
+
 def test_html_escaping_of_alert_messages(spark):
     # A made-up patient id carrying markup, to check that it is escaped.
     rows = [(1, "<b>P</b>", "HIGH", 0.12345, "HR", ["HR"], {"HR": 130.0}, {"HR": 75.0})]
@@ -98,3 +118,17 @@ def test_correlation_of_constant_sparse_and_missing_columns(spark):
     assert got["a", "b"] == (4, None) and got["b", "c"] == (0, None)
     assert got["b", "d"][0] == 3 and abs(got["b", "d"][1] - np.corrcoef([1, 2, 5], [3, 1, 8])[0, 1]) < 1e-9
     assert len(correlation_matrix(df.where("false"), ("a", "b")).where("n = 0 and r is null").collect()) == 4
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_times_are_utc_text_in_every_session(spark, zone):
+    at = [dt.datetime(2026, 3, 8, 2, 30, 0, 7, dt.timezone.utc), dt.datetime(2026, 3, 8, 7, 5, tzinfo=dt.timezone.utc),
+          dt.datetime(2026, 3, 29, 1, 59, 59, 999_999, dt.timezone.utc), dt.datetime(1969, 10, 26, 1, 0, 0, 1, dt.timezone.utc)]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        micros = [(round(t.timestamp()) * 1_000_000 + t.microsecond if t.microsecond < 500_000 else int(t.timestamp()) * 1_000_000 + t.microsecond,) for t in at]
+        moments = spark.createDataFrame([*micros, (None,)], "us long").select(F.timestamp_micros("us").alias("at"))
+        got = [tuple(r) for r in moments.select(utc_iso(F.col("at")), utc_clock(F.col("at"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(t.strftime("%Y-%m-%dT%H:%M:%S.%f"), t.strftime("%H:%M")) for t in at] + [(None, None)]

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.functions.times import utc_text
+from vitalspark.functions.times import utc_clock
 from vitalspark.functions.vitals import BASELINE_STATS, MESSAGE_KEYS, SEVERITIES
 from vitalspark.functions.stats import one_row
 from vitalspark.operators.sequence import ranked
@@ -109,7 +109,7 @@ def dashboard_kpis(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         *severity_counts(),
         F.avg("anomaly_score").alias("avg_score"),
-        utc_text(F.max_by("timestamp", last_key()), "HH:mm").alias("last_time"),
+        utc_clock(F.max_by("timestamp", last_key())).alias("last_time"),
     )
 
 
@@ -127,7 +127,7 @@ def dashboard_series(logs: DataFrame, n: int = 20) -> DataFrame:
     last = logs.orderBy(*newest_first()).limit(n)
     pos = F.row_number().over(Window.orderBy("timestamp", "id"))
     return last.select(
-        pos.cast("int").alias("pos"), "id", utc_text(F.col("timestamp"), "HH:mm").alias("label"), "patient_id",
+        pos.cast("int").alias("pos"), "id", utc_clock(F.col("timestamp")).alias("label"), "patient_id",
         "anomaly_score", "severity", *vitals_from_map("vital_signs"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.times import utc_text
+from vitalspark.functions.times import utc_iso
 from vitalspark.functions.vitals import clean_double
 
 
@@ -17,7 +17,7 @@ def reading_messages(records: DataFrame) -> DataFrame:
     """
     value = F.to_json(F.struct(
         F.col("patient_id").alias("patient_id"),
-        utc_text(F.col("recorded_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        utc_iso(F.col("recorded_at")).alias("timestamp"),
         clean_double("heart_rate").alias("HR"),
         clean_double("oxygen_saturation").alias("SpO2"),
         clean_double("temperature").alias("Temperature"),
