@@ -110,8 +110,8 @@ def own_rows(df: DataFrame) -> DataFrame:
 
 
 def prefix_max(df: DataFrame, keys: Sequence[str], pos_col: str, value: str, out: str,
-               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Running maximum of ``value`` within ``keys`` in position order (inclusive).
+               chunk_rows: int = DEFAULT_CHUNK_ROWS, inclusive: bool = True) -> DataFrame:
+    """Running maximum of ``value`` within ``keys`` in position order, with or without the row itself.
 
     Computed inside position chunks, then each chunk adds the carry from
     earlier chunks, taken from a small per-chunk table.
@@ -122,7 +122,7 @@ def prefix_max(df: DataFrame, keys: Sequence[str], pos_col: str, value: str, out
     local = c.withColumn(
         "_pm_local",
         F.max(value).over(Window.partitionBy(*keys, "_pm_chunk").orderBy(pos_col)
-                          .rowsBetween(Window.unboundedPreceding, 0)),
+                          .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)),
     )
     per_chunk = c.groupBy(*keys, "_pm_chunk").agg(F.max(value).alias("_pm_m"))
     carry = per_chunk.select(

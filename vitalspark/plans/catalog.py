@@ -43,6 +43,16 @@ def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
     return stored(_readings(spark, folder), new_run_folder(spark, "readings"))
 
 
+def _backlog_and_arrivals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored readings but for the last day of arrivals, and that day's readings as a stream."""
+    from vitalspark.streaming import landing
+
+    arrived = _parsed_once(spark, folder)
+    recent = F.col("arrived_at") > F.lit(arrived.agg(F.max("arrived_at") - F.make_dt_interval(F.lit(1))).first()[0]).cast("timestamp")
+    msgs = landing.message_stream(spark, table_path(folder, "vital_msgs")).where(recent)
+    return arrived.where(~recent), readings.classify_readings(msgs).where(F.col("reason").isNull())
+
+
 # ---------------------------------------------------------------- records: cleaning
 
 def fill_missing(spark, folder):
@@ -249,15 +259,18 @@ def window_stats(spark, folder):
 
 
 def stream_windows(spark, folder):
-    """Runs the keyed-state window buffers over the message table as a stream; returns what they emitted."""
-    from vitalspark.streaming import landing
+    """Windows of all readings: of the backlog as a table, and of the last day's arrivals through the keyed state of the stream."""
     from vitalspark.streaming import windows as live_windows
 
     run = new_run_folder(spark, "live-windows")
-    arriving = readings.classify_readings(landing.message_stream(spark, table_path(folder, "vital_msgs"))).where(F.col("reason").isNull())
-    emitted = live_windows.stream_windows(arriving.select("msg_id", "patient_id", "arrived_at", *READING_VITALS))
+    backlog, arriving = _backlog_and_arrivals(spark, folder)
+    windows.stream_windows_batch(backlog).write.parquet(f"{run}/backlog")
+    live_windows.buffers_after(backlog).write.parquet(f"{run}/start")
+    start = spark.readStream.schema(f"patient_id string, arrived_at timestamp, {live_windows.WINDOW_STATE}").parquet(f"{run}/start")
+    emitted = live_windows.stream_windows(arriving.select("msg_id", "patient_id", "arrived_at", *READING_VITALS), start=start)
     emitted.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/out").awaitTermination()
-    return spark.read.schema(live_windows.WINDOW_OUTPUT).parquet(f"{run}/out")
+    schema = live_windows.WINDOW_OUTPUT
+    return spark.read.schema(schema).parquet(f"{run}/backlog").unionByName(spark.read.schema(schema).parquet(f"{run}/out"))
 
 
 def daily_vital_report(spark, folder):
@@ -479,27 +492,34 @@ def land_vital_stream(spark, folder):
 
 def _live_models(spark, folder):
     from vitalspark.plans.jobs import load_models, train_window_models
-    from vitalspark.streaming.detection import model_bundle
 
     path = new_run_folder(spark, "window-models")
     train_window_models(spark, folder, path).collect()
-    return model_bundle(*load_models(spark, path))
+    return load_models(spark, path)
 
 
 def _live_run(spark, folder):
-    from vitalspark.streaming import detection, landing
-
-    bundle = _live_models(spark, folder)
-    run = new_run_folder(spark, "live")
-    msgs = landing.message_stream(spark, table_path(folder, "vital_msgs"))
-    live = readings.classify_readings(msgs).where(F.col("reason").isNull())
-    q = detection.run_live_job(live, read_table(spark, folder, "patient_baselines"),
-                               read_table(spark, folder, "advice_rules"), bundle, f"{run}/out",
-                               f"{run}/checkpoint", stats_seed=read_table(spark, folder, "patient_stats"))
+    """The live job started from a stored backlog; it takes the last day of arrivals as a stream."""
+    from vitalspark.streaming import detection
+
+    run, models = new_run_folder(spark, "live"), _live_models(spark, folder)
+    backlog, arriving = _backlog_and_arrivals(spark, folder)
+    q = detection.run_live_job(arriving, read_table(spark, folder, "patient_baselines"),
+                               read_table(spark, folder, "advice_rules"), detection.model_bundle(*models), f"{run}/out",
+                               f"{run}/checkpoint", stats_seed=read_table(spark, folder, "patient_stats"), backlog=backlog)
     q.awaitTermination()
     return f"{run}/out"
 
 
+def live_log_matches_batch(spark, folder):
+    """Per full window, whether the live job's log says what a batch computation says."""
+    from vitalspark.streaming import replay
+
+    return stored(replay.live_log_matches_batch(
+        _parsed_once(spark, folder), read_table(spark, folder, "patient_baselines"), read_table(spark, folder, "advice_rules"),
+        _live_models(spark, folder), new_run_folder(spark, "replay")), new_run_folder(spark, "live-against-batch"))
+
+
 def stream_vital_detection(spark, folder):
     """Runs the live job over the message table as a stream; returns the anomaly log it wrote."""
     return spark.read.parquet(f"{_live_run(spark, folder)}/anomaly_log")
