@@ -18,6 +18,7 @@ from vitalspark.operators import alerts, baselines, clean, daily_report, feature
 from vitalspark.sources import alert_log, readings, requests
 from vitalspark.session import new_run_folder
 from vitalspark.sources.tables import read_table, stored, table_path
+from vitalspark.sources.versions import VersionedTable
 
 # Reporting moments used by the packaged reports.
 REPORT_AS_OF = "2026-03-31T00:00:00Z"
@@ -43,6 +44,17 @@ def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
     return stored(_readings(spark, folder), new_run_folder(spark, "readings"))
 
 
+def _between(df: DataFrame, moment: str, since: str | None, until: str | None) -> DataFrame:
+    """Rows from ``since`` on and before ``until``; None sets no bound."""
+    for bound, inside in ((since, lambda at: F.col(moment) >= at), (until, lambda at: F.col(moment) < at)):
+        df = df if bound is None else df.where(inside(F.to_timestamp(F.lit(bound))))
+    return df
+
+
+def _updated(spark: SparkSession, out: str | None, purpose: str) -> VersionedTable:
+    return VersionedTable(spark, out or new_run_folder(spark, purpose))
+
+
 def _backlog_and_arrivals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The stored readings but for the last day of arrivals, and that day's readings as a stream."""
     from vitalspark.streaming import landing
@@ -314,10 +326,14 @@ def stats_by_patient(spark, folder):
     return reports.stats_by_patient(_logs(spark, folder))
 
 
-def merge_patient_stats(spark, folder):
-    logs = _logs(spark, folder)
-    new = logs.where(F.col("created_at") >= F.to_timestamp(F.lit(STATS_SNAPSHOT_AT)))
-    return stored(reports.merge_patient_stats(read_table(spark, folder, "patient_stats"), new), new_run_folder(spark, "patient-stats"))
+def merge_patient_stats(spark, folder, out=None, since=STATS_SNAPSHOT_AT, until=None):
+    """Merges the rows logged from ``since`` to ``until`` into the statistics stored at ``out``, once; returns the newest snapshot.
+
+    The first run starts from the table ``patient_stats``.
+    """
+    new = _between(_logs(spark, folder), "created_at", since, until)
+    return _updated(spark, out, "patient-stats").replace(f"logged {since} to {until}", lambda before: reports.merge_patient_stats(
+        read_table(spark, folder, "patient_stats") if before is None else before, new))
 
 
 def store_totals(spark, folder):
@@ -431,17 +447,23 @@ def cooldown_status(spark, folder):
 
 # ---------------------------------------------------------------- requests
 
-def ingest_anomaly_requests(spark, folder):
-    """Appends accepted anomalies to a log and refused requests, with the reason, to a quarantine; returns the log."""
-    run, posted = new_run_folder(spark, "ingest"), read_table(spark, folder, "api_requests")
-    stored(requests.rejected_anomaly_requests(posted), f"{run}/quarantine")
-    return stored(requests.ingest_anomalies(posted), f"{run}/anomaly_log")
+def ingest_anomaly_requests(spark, folder, out=None, since=None, until=None):
+    """Appends anomalies posted from ``since`` to ``until`` to the log stored at ``out``, once, and refused requests,
+    with the reason, to a quarantine beside it; returns the log."""
+    out, batch = out or new_run_folder(spark, "ingest"), f"posted {since} to {until}"
+    posted = _between(read_table(spark, folder, "api_requests"), "received_at", since, until)
+    VersionedTable(spark, f"{out}/quarantine").append(batch, requests.rejected_anomaly_requests(posted))
+    return VersionedTable(spark, f"{out}/anomaly_log").append(batch, requests.ingest_anomalies(posted))
 
 
-def apply_baseline_requests(spark, folder):
-    applied = requests.apply_baseline_requests(read_table(spark, folder, "patient_baselines"),
-                                               read_table(spark, folder, "api_requests"))
-    return stored(requests.final_baselines(applied), new_run_folder(spark, "baselines"))
+def apply_baseline_requests(spark, folder, out=None, since=None, until=None):
+    """Applies the requests received from ``since`` to ``until`` to the baselines stored at ``out``, once; returns the newest snapshot.
+
+    The first run starts from the table ``patient_baselines``.
+    """
+    received = _between(read_table(spark, folder, "api_requests"), "received_at", since, until)
+    return _updated(spark, out, "baselines").replace(f"received {since} to {until}", lambda before: requests.final_baselines(
+        requests.apply_baseline_requests(read_table(spark, folder, "patient_baselines") if before is None else before, received)))
 
 
 def baseline_request_outcomes(spark, folder):
