@@ -222,3 +222,17 @@ def test_alert_bursts_equal_a_plain_walk(spark, sf001):
     for patient, of in bursts.items():
         assert got[patient] == (sum(map(len, of)), len(of), max(map(len, of)), pytest.approx(max(b[-1][0] - b[0][0] for b in of) / 60e6),
                                 max(sum(s for _, s in b) for b in of))
+
+
+def test_density_matches_a_sum_over_all_values(spark, sf001):
+    records = read_table(spark, sf001, "vital_records")
+    got = {}
+    for r in catalog.kernel_density(spark, sf001).collect():
+        got.setdefault(r.vital, []).append((r.x, r.density))
+    for vital, points in got.items():
+        x = records.select(F.col(vital).cast("double")).toPandas()[vital].dropna().to_numpy()
+        grid, density = np.array(sorted(points)).T
+        h = x.std(ddof=1) * len(x) ** -0.2
+        expected = np.array([np.exp(-0.5 * ((g - x) / h) ** 2).mean() / (h * np.sqrt(2 * np.pi)) for g in grid])
+        np.testing.assert_allclose(density, expected, atol=1e-3 * expected.max())
+        assert np.allclose(grid, np.linspace(x.min(), x.max(), 200))

@@ -21,6 +21,7 @@ from vitalspark.functions.stats import (
     corrected_kurtosis,
     corrected_skewness,
     exact_percentiles,
+    exact_quantiles,
     one_row,
     pearson,
 )
@@ -73,12 +74,16 @@ def distribution_profile(records: DataFrame, columns: Sequence[str] = MEASURED)
 
 
 def feature_stats(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Summary of each feature column with missing count and percent of all rows."""
+    """Summary of each feature column with missing count and percent of all rows.
+
+    ``features`` are read several times; store them first.
+    """
+    quartiles = exact_quantiles(features, {c: (clean_double(c), [0.25, 0.5, 0.75]) for c in columns})
     rows = F.count(F.lit(1))
     structs = []
     for c in columns:
         x = clean_double(c)
-        q = exact_percentiles(x, [0.25, 0.5, 0.75])
+        q = [F.lit(v).cast("double") for v in quartiles[c]]
         missing = rows - F.count(x)
         structs.append(F.struct(
             F.lit(c).alias("feature"),
@@ -386,10 +391,11 @@ def kernel_density(records: DataFrame, vitals: Sequence[str] = MODEL_VITALS, poi
                    cutoff: float = 8.0) -> DataFrame:
     """Gaussian kernel density on an equal grid from min to max, Scott's bandwidth ``s * n^(-1/5)``.
 
-    Each value contributes only to grid points within ``cutoff`` bandwidths
-    (the kernel there is below 1e-13 of its peak), so the work is linear in
-    the rows: every value is exploded to its few nearby grid points and the
-    contributions are summed per (vital, point) with map-side partial sums.
+    Values are first counted in bins of a sixteenth of the bandwidth, which
+    changes the density by less than a thousandth of its peak.  Each bin, standing at the
+    mean of its values, then adds to the grid points within ``cutoff``
+    bandwidths; the kernel beyond is below 1e-13 of its peak.  Rows are never
+    multiplied, and the number of bins hardly grows with them.
     """
     spark = records.sparkSession
     st = one_row(records.agg(*[
@@ -397,7 +403,7 @@ def kernel_density(records: DataFrame, vitals: Sequence[str] = MODEL_VITALS, poi
                  F.min(clean_double(v)).alias("lo"), F.max(clean_double(v)).alias("hi")).alias(v)
         for v in vitals
     ]))
-    grid, contrib = [], None
+    grid, contrib, width = [], None, F.lit(None).cast("double")
     for v in vitals:
         n, s, lo, hi = st[v]["n"], st[v]["s"], st[v]["lo"], st[v]["hi"]
         ok = n and n >= 2 and s and s > 0
@@ -407,6 +413,7 @@ def kernel_density(records: DataFrame, vitals: Sequence[str] = MODEL_VITALS, poi
         if not ok:
             continue
         h = s * n ** (-0.2)
+        width = F.when(F.col("column_name") == v, F.lit(h / 16)).otherwise(width)
         x = F.col("value")
         if step > 0:
             k_lo = F.greatest(F.ceil((x - F.lit(cutoff * h) - F.lit(lo)) / F.lit(step)), F.lit(0))
@@ -422,12 +429,14 @@ def kernel_density(records: DataFrame, vitals: Sequence[str] = MODEL_VITALS, poi
     grid_df = spark.createDataFrame(grid, "vital string, k int, x double")
     if contrib is None:
         return grid_df.withColumn("density", F.lit(None).cast("double"))
-    long = _long_values(records, vitals).withColumn("_p", contrib).where(F.col("_p").isNotNull())
-    pts = long.select("column_name", "value", "_p.lo", "_p.step", "_p.h", "_p.norm", F.explode("_p.ks").alias("k"))
+    binned = _long_values(records, vitals).groupBy("column_name", F.floor(F.col("value") / width).alias("bin")).agg(
+        F.count("value").alias("n"), F.avg("value").alias("value"))
+    long = binned.withColumn("_p", contrib).where(F.col("_p").isNotNull())
+    pts = long.select("column_name", "value", "n", "_p.lo", "_p.step", "_p.h", "_p.norm", F.explode("_p.ks").alias("k"))
     g = F.col("lo") + F.col("k") * F.col("step")
     u = (g - F.col("value")) / F.col("h")
     dens = pts.groupBy(F.col("column_name").alias("vital"), "k").agg(
-        (F.sum(F.exp(F.lit(-0.5) * u * u)) * F.first("norm")).alias("density")
+        (F.sum(F.col("n") * F.exp(F.lit(-0.5) * u * u)) * F.first("norm")).alias("density")
     )
     valid = {v for v in vitals if st[v]["n"] and st[v]["n"] >= 2 and st[v]["s"]}
     return grid_df.join(F.broadcast(dens), ["vital", "k"], "left").select(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.stats import pearson
+from vitalspark.functions.stats import exact_quantiles, pearson
 from vitalspark.functions.vitals import SEVERITIES, clean_double, grade, grade_code
 from vitalspark.operators.sequence import running_total
 
@@ -58,9 +58,10 @@ def combine_scores(logs: DataFrame, weight_a: float = 0.5, weight_f: float = 0.5
 
 def calibrate_threshold(logs: DataFrame, columns: Sequence[str] = SCORE_COLUMNS, percentile: float = 95.0) -> DataFrame:
     """Interpolated percentile of each score column (NULL and NaN skipped)."""
+    found = exact_quantiles(logs, {c: (clean_double(c), [percentile / 100.0]) for c in columns})
     wide = logs.agg(*[
         F.struct(F.lit(c).alias("score_name"), F.count(clean_double(c)).alias("n"),
-                 F.percentile(clean_double(c), F.lit(percentile / 100.0)).alias("threshold")).alias(c)
+                 F.lit(found[c][0]).cast("double").alias("threshold")).alias(c)
         for c in columns
     ])
     return wide.select(F.inline(F.array(*[F.col(c) for c in columns])))
@@ -155,19 +156,15 @@ def contextual_severity(scored: DataFrame, score: str, variance: str | None = No
 
     Adds ``base_level``, ``adjusted_score``, ``adjusted_level`` and ``factor``.
     """
-    from vitalspark.functions.stats import one_row
-
-    aggs = []
+    wanted = {}
     if variance:
-        aggs.append(F.percentile(clean_double(variance), F.lit(0.75)).alias("v75"))
+        wanted["variance"] = (clean_double(variance), [0.75])
     if trend:
-        aggs.append(F.percentile(F.abs(clean_double(trend)), F.lit(0.75)).alias("t75"))
-    q = one_row(scored.agg(*aggs)) if aggs else {}
-    factor = F.lit(1.0)
-    if variance and q.get("v75") is not None:
-        factor = factor * F.when(clean_double(variance) > F.lit(q["v75"]), F.lit(1.1)).otherwise(F.lit(1.0))
-    if trend and q.get("t75") is not None:
-        factor = factor * F.when(F.abs(clean_double(trend)) > F.lit(q["t75"]), F.lit(1.15)).otherwise(F.lit(1.0))
+        wanted["trend"] = (F.abs(clean_double(trend)), [0.75])
+    factor, raised = F.lit(1.0), {"variance": 1.1, "trend": 1.15}
+    for name, (line,) in exact_quantiles(scored, wanted).items() if wanted else ():
+        if line is not None:
+            factor = factor * F.when(wanted[name][0] > F.lit(line), F.lit(raised[name])).otherwise(F.lit(1.0))
     s = clean_double(score)
     adjusted = F.when(s.isNotNull(), F.least(F.greatest(s * factor, F.lit(0.0)), F.lit(1.0)))
     return scored.select(

@@ -134,7 +134,8 @@ def distribution_profile(spark, folder):
 
 
 def feature_stats(spark, folder):
-    return profile.feature_stats(features.engineered_features(_records(spark, folder)), features.FEATURES)
+    made = stored(features.engineered_features(_records(spark, folder)), new_run_folder(spark, "features"))
+    return profile.feature_stats(made, features.FEATURES)
 
 
 def variance_ranking(spark, folder):

@@ -307,7 +307,8 @@ def window_context(logs: DataFrame, vital_index: int = 0) -> DataFrame:
 def contextual_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Logged scores raised 10% for high heart-rate variance and 15% for a steep heart-rate trend
     within the logged window, then graded again."""
-    logs = window_context(read_table(spark, folder, "anomaly_logs"))
+    logs = stored(window_context(read_table(spark, folder, "anomaly_logs").select("id", "anomaly_score", "window_data")).drop("window_data"),
+                  new_run_folder(spark, "window-context"))
     out = scoring.contextual_severity(logs, "anomaly_score", "variance", "trend")
     return out.select("id", "anomaly_score", "variance", "trend", "base_level", "factor", "adjusted_score",
                       "adjusted_level")
