@@ -499,8 +499,7 @@ def _land(spark, folder):
 
     run = new_run_folder(spark, "landing")
     stream = landing.message_stream(spark, table_path(folder, "vital_msgs"))
-    for q in landing.land_readings(stream, f"{run}/out", f"{run}/checkpoints"):
-        q.awaitTermination()
+    landing.land_readings(stream, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return run
 
 
@@ -552,13 +551,15 @@ def stream_metrics(spark, folder):
     """Runs the live job and reports its running counts over everything it scored."""
     from vitalspark.streaming import detection
 
-    return detection.stream_metrics(spark.read.parquet(f"{_live_run(spark, folder)}/scored"))
+    return detection.stream_metrics(spark, _live_run(spark, folder))
 
 
 def legacy_stream_scoring(spark, folder):
-    """Legacy messages scored by models fitted on the topic's history; forest-flagged ones only."""
-    from vitalspark.streaming import legacy
-
-    frame = legacy.legacy_frame(read_table(spark, folder, "vital_msgs")).cache()
-    scaler, forest, network = legacy.fit_legacy_models(frame)
-    return legacy.score_legacy(frame, scaler, forest, network)
+    """Runs the legacy topic as a stream through models fitted on its history; returns the flagged messages it published."""
+    from vitalspark.streaming import landing, legacy
+
+    run = new_run_folder(spark, "legacy")
+    models = legacy.fit_legacy_models(stored(legacy.legacy_frame(read_table(spark, folder, "vital_msgs")), f"{run}/history"))
+    messages = landing.message_stream(spark, table_path(folder, "vital_msgs"))
+    legacy.run_legacy_job(messages, models, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return legacy.published(spark, f"{run}/out")

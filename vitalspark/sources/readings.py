@@ -140,14 +140,14 @@ LEGACY_FEATURES = (
 )
 
 
-def parse_legacy(msgs: DataFrame) -> DataFrame:
+def parse_legacy(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Legacy-topic messages as the eight-value feature vector of the old scorer.
 
     One row per message whose payload is a JSON object.  An absent key
     gives 0 in its slot, an explicit JSON null gives NULL; values are kept
     as sent (Fahrenheit temperature, epoch-second time).  ``event_time`` is
     the epoch time truncated to microseconds, computed from the exact
-    decimal text of the number.
+    decimal text of the number.  Columns of the message named in ``keep`` follow.
     """
     p = _parsed(spread(msgs.where(F.col("topic") == LEGACY_TOPIC)), ("patient_id", *LEGACY_FEATURES))
     j = F.col("j")
@@ -162,4 +162,5 @@ def parse_legacy(msgs: DataFrame) -> DataFrame:
         F.try_variant_get(j["patient_id"], "$", "string").alias("patient_id"),
         F.array(*[slot(k) for k in LEGACY_FEATURES]).alias("features"),
         event_time.alias("event_time"),
+        *keep,
     )

@@ -2,31 +2,33 @@
 
 Each message becomes the eight-value legacy vector, is scored by an
 isolation forest (and optionally an autoencoder) bound to the first seven
-values by name, and only forest-flagged messages are published.  The
-running message counter of the old consumer is replaced by the message's
-topic partition and offset, which identify its place in the stream.
+values by name, and only forest-flagged messages are published, as JSON with
+the number of the message in the stream so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.models.autoencoder import Autoencoder, AutoencoderModel
 from vitalspark.models.forest import IsolationForest, IsolationForestModel
 from vitalspark.operators.clean import ImputeScaleModel, fit_impute_scale
+from vitalspark.operators.sequence import ranked
 from vitalspark.sources.readings import LEGACY_FEATURES, parse_legacy
 
 SCORED_FEATURES = LEGACY_FEATURES[:7]
+SCORES = ("isolation_forest_score", "isolation_forest_anomaly", "autoencoder_error", "autoencoder_anomaly")
+
+
+POSITION = ("kafka_partition", "kafka_offset", "arrived_at")
 
 
 def legacy_frame(msgs: DataFrame) -> DataFrame:
-    """Parsed legacy messages with one column per vector slot plus the stream position."""
-    parsed = parse_legacy(msgs)
-    pos = msgs.select("msg_id", "kafka_partition", "kafka_offset")
+    """Parsed legacy messages, a table or a stream, with one column per vector slot plus the place in the topic."""
+    parsed = parse_legacy(msgs, POSITION)
     cols = [F.col("features")[i].alias(name) for i, name in enumerate(LEGACY_FEATURES)]
-    return parsed.join(pos, "msg_id").select("msg_id", "patient_id", "event_time", "kafka_partition",
-                                             "kafka_offset", *cols)
+    return parsed.select("msg_id", "patient_id", "event_time", *POSITION, *cols)
 
 
 def fit_legacy_models(history: DataFrame, with_autoencoder: bool = True, epochs: int = 50, seed: int = 42):
@@ -41,7 +43,7 @@ def fit_legacy_models(history: DataFrame, with_autoencoder: bool = True, epochs:
 
 def score_legacy(frame: DataFrame, scaler: ImputeScaleModel, forest: IsolationForestModel,
                  network: AutoencoderModel | None = None) -> DataFrame:
-    """Score legacy messages and keep only those the forest flags (works on a stream too)."""
+    """Scores and flags of legacy messages (works on a stream too)."""
     scaled = frame.select("*", *[e.alias(f"_s_{c}") for c, e in scaler.expressions().items()])
     vector = F.array(*[F.col(f"_s_{c}") for c in SCORED_FEATURES])
     out = scaled.withColumn("isolation_forest_score", forest.raw_score_column(frame.sparkSession, vector))
@@ -52,7 +54,36 @@ def score_legacy(frame: DataFrame, scaler: ImputeScaleModel, forest: IsolationFo
     else:
         out = out.withColumn("autoencoder_error", F.lit(None).cast("double")).withColumn(
             "autoencoder_anomaly", F.lit(None).cast("boolean"))
-    return out.where("isolation_forest_anomaly").select(
-        "msg_id", "patient_id", "event_time", "kafka_partition", "kafka_offset", "isolation_forest_score",
-        "isolation_forest_anomaly", "autoencoder_error", "autoencoder_anomaly",
-    )
+    return out.select("msg_id", "patient_id", "event_time", *POSITION, *SCORES)
+
+
+def publish_batch(scored: DataFrame, batch_id: int, out: str) -> None:
+    """Number a micro-batch's messages after those of all batches before it, and publish the flagged ones.
+
+    Everything goes to folders of the batch, so a batch that runs again
+    replaces what it wrote, and neither messages nor numbers repeat.
+    """
+    spark = scored.sparkSession
+    before = 0
+    if batch_id:
+        counts = spark.read.schema("n long, batch_id int").parquet(f"{out}/counts").where(F.col("batch_id") < batch_id)
+        before = counts.agg(F.sum("n")).first()[0] or 0
+    numbered = ranked(scored, ["arrived_at", "msg_id"], "message_no").withColumn("message_no", F.col("message_no") + before)
+    seen = Observation()
+    flagged = numbered.observe(seen, F.count(F.lit(1)).alias("n")).where("isolation_forest_anomaly").drop("arrived_at")
+    flagged.write.mode("overwrite").parquet(f"{out}/flagged/batch_id={batch_id}")
+    written = spark.read.schema(flagged.schema).parquet(f"{out}/flagged/batch_id={batch_id}")
+    written.select(F.to_json(F.struct(*written.columns)).alias("value")).write.mode("overwrite").text(f"{out}/topic/batch_id={batch_id}")
+    spark.createDataFrame([(seen.get.get("n", 0),)], "n long").write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+
+
+def run_legacy_job(messages: DataFrame, models: tuple, out: str, checkpoint: str, available_now: bool = True):
+    """Start scoring a stream of landed messages; returns the streaming query."""
+    w = score_legacy(legacy_frame(messages), *models).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: publish_batch(batch, batch_id, out))
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+
+
+def published(spark: SparkSession, out: str) -> DataFrame:
+    """What the job has published at ``out`` so far."""
+    return spark.read.parquet(f"{out}/flagged").drop("batch_id")
