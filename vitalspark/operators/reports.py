@@ -193,6 +193,13 @@ def vitals_trend(logs: DataFrame, vital: str = "HR", limit: int = 100) -> DataFr
     )
 
 
+def all_vitals_trend(logs: DataFrame, limit: int = 100) -> DataFrame:
+    """The oldest ``limit`` rows per patient with all vitals and their baselines."""
+    return _ranked(logs, limit, newest=False).select(
+        "patient_id", F.col("rank").cast("int").alias("pos"), "id", "timestamp", "severity",
+        F.col("vital_signs").alias("vitals"), F.col("baseline_vitals").alias("baseline"))
+
+
 def search_anomalies(logs: DataFrame, patient_id: str | None = None, severity: str | None = None,
                      only_alerts: bool = False, start_time: str | None = None, end_time: str | None = None,
                      page: int = 1, per_page: int = 50) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, READING_VITALS
 from vitalspark.models.common import save_json
-from vitalspark.operators import alerts, baselines, clean, daily_report, features, profile, reports, scoring, windows
+from vitalspark.operators import alerts, baselines, clean, daily_report, features, feed, profile, reports, scoring, windows
 from vitalspark.sources import alert_log, readings, requests
 from vitalspark.session import new_run_folder
 from vitalspark.sources.tables import read_table, stored, table_path
@@ -138,6 +138,11 @@ def feature_stats(spark, folder):
     return profile.feature_stats(made, features.FEATURES)
 
 
+def select_core_features(spark, folder):
+    made = features.engineered_features(_records(spark, folder))
+    return made.select("record_id", *features.select_core(made).columns)
+
+
 def variance_ranking(spark, folder):
     return profile.variance_ranking(features.engineered_features(_records(spark, folder)), features.FEATURES)
 
@@ -224,6 +229,24 @@ def parse_legacy_msgs(spark, folder):
     return readings.parse_legacy(read_table(spark, folder, "vital_msgs"))
 
 
+def feed_health_report(spark, folder):
+    return feed.feed_health(read_table(spark, folder, "vital_msgs"))
+
+
+def repair_rejected_readings(spark, folder, out=None):
+    """Appends repaired readings to the table at ``out``, once, and keeps the rest in quarantine beside it; returns the repaired ones."""
+    out = out or new_run_folder(spark, "repaired")
+    checked = stored(feed.repair_readings(read_table(spark, folder, "vital_msgs")), new_run_folder(spark, "repairs"))
+    VersionedTable(spark, f"{out}/quarantine").replace("repair", lambda _: checked.where("reason is not null").select(
+        "msg_id", "msg_key", "arrived_at", F.col("first_reason").alias("reason")))
+    fixed = checked.where("reason is null").select(*readings.READING_COLUMNS, "repairs")
+    return VersionedTable(spark, f"{out}/readings").append("repair", fixed)
+
+
+def unify_reading_history(spark, folder):
+    return stored(feed.unified_history(read_table(spark, folder, "vital_msgs")), new_run_folder(spark, "reading-history"))
+
+
 def attach_baseline(spark, folder):
     patients = _readings(spark, folder).select("patient_id").distinct()
     return baselines.attach_baseline(patients, read_table(spark, folder, "patient_baselines"))
@@ -378,6 +401,21 @@ def vitals_trend(spark, folder):
     return reports.vitals_trend(_logs(spark, folder), "HR", 100)
 
 
+def all_vitals_trend(spark, folder):
+    return reports.all_vitals_trend(_logs(spark, folder), 100)
+
+
+def backfill_window_data(spark, folder, out=None):
+    """Completes the log's window data from the readings and stores it as the next version of the log at ``out``."""
+    logs = _logs(spark, folder)
+    found = feed.windows_before(logs.where("window_data is null"), _parsed_once(spark, folder))
+    source = F.when(F.col("window_data").isNotNull(), "stored").when(F.col("msg_ids").isNotNull(), "filled").otherwise("missing")
+    whole = logs.join(found, "id", "left").withColumn("source", source).withColumn(
+        "window_data", F.coalesce("window_data", F.to_json("window"))).drop("window")
+    done = _updated(spark, out, "anomaly-log").replace("window data", lambda _: whole)
+    return done.select("id", "patient_id", "timestamp", "source", "msg_ids", "window_data")
+
+
 def recent_anomalies(spark, folder):
     return reports.recent_anomalies(_logs(spark, folder), REPORT_AS_OF, 24)
 
@@ -427,6 +465,10 @@ def cooldown_bursts(spark, folder):
     return alerts.cooldown_bursts(_logs(spark, folder))
 
 
+def alert_policy_backtest(spark, folder):
+    return alerts.policy_backtest(_logs(spark, folder))
+
+
 def alert_messages(spark, folder):
     logs = _logs(spark, folder)
     sent = alerts.alert_cooldown(logs).where(F.col("alert_sent")).select("id")
