@@ -58,6 +58,18 @@ def test_token_ids_equal_the_public_encoder_and_decode_back(spark, docs, nothing
     assert nothing.select(tokens.encode(F.col("text"))).count() == 0
 
 
+def test_long_unbroken_words_equal_the_public_encoder(rank_path):
+    with open(rank_path, "rb") as f:
+        file = f.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file.splitlines())}
+    public = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng, encoder = random.Random(6), bpe.Encoder(bpe.Vocabulary(file), bpe.SPLIT_PATTERN)
+    # Made up: a sequence of bases, repeated letters, and random letters, between short words.
+    words = ["".join(rng.choices(letters, k=k)) for letters, k in (("ACGT", 150_000), ("a", 9_000), ("abcdefghijklmnopqrstuvwxyzé", 30_000), ("ACGT", 4_096))]
+    texts = [f"a {words[0]} b", words[1], f"{words[2]} {words[3]} ok", "tea"]
+    assert [e.tolist() for e in encoder.encode(texts)] == [public.encode_ordinary(t) for t in texts]
+
+
 def test_length_histogram_answers_every_limit(docs, nothing):
     histogram = token_counts.length_histogram(docs, F.length("text"))
     lengths = np.array([len(r.text or "") for r in docs.collect()])

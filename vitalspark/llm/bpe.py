@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{
 KEPT_WORDS = 300_000
 #: Bytes of text encoded at a time, so that a worker's memory does not depend on Spark's batches.
 PIECE = 8 << 20
+#: Bytes from which on a word is merged on its own: the shared replay takes some merges place by place.
+LONG_WORD = 4096
 
 
 def runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, index: np.ndarray) -> np.ndarray:
@@ -69,6 +71,7 @@ class Vocabulary:
         self.reopens = np.zeros(self.base, bool)
         for part in np.divmod(self.pairs, self.base):
             self.reopens[part[part > self.merged]] = True
+        self.of_pair: dict[int, int] | None = None  # made for the first long word
         tokens = [b""] * self.base
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -132,6 +135,41 @@ class Vocabulary:
         return symbol[:n][kept], np.add.reduceat(kept.astype(np.int64), ends - sizes)
 
 
+    def replay_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word; the next merge comes from a heap, so time hardly grows faster than the word."""
+        if self.of_pair is None:
+            self.of_pair = dict(zip(self.pairs.tolist(), self.merged.tolist()))
+        ids, n, base, of_pair = self.byte_ids[np.frombuffer(word, np.uint8)], len(word), self.base, self.of_pair
+        ranks = self.rank(ids[:-1], ids[1:])
+        heap = (ranks[ranks >= 0] * (1 << 32) + np.flatnonzero(ranks >= 0)).tolist()  # by rank, then from the left
+        heapq.heapify(heap)
+        symbol, after, before = ids.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+        while heap:
+            rank, at = divmod(heapq.heappop(heap), 1 << 32)
+            gone = after[at]
+            if symbol[at] < 0 or gone == n or of_pair.get(symbol[at] * base + symbol[gone]) != rank:
+                continue  # a neighbour has changed since
+            symbol[at], symbol[gone] = rank, -1
+            after[at] = behind = after[gone]
+            if behind < n:
+                before[behind] = at
+            for left, right in ((before[at], at), (at, behind)):
+                if left >= 0 and right < n and (found := of_pair.get(symbol[left] * base + symbol[right])) is not None:
+                    heapq.heappush(heap, (found << 32) + left)
+        kept = np.array(symbol, np.int32)
+        return kept[kept >= 0]
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, one after another, and their number by word."""
+        short = [w for w in words if len(w) < LONG_WORD]
+        ids, counts = self.replay(short) if short else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        if len(short) == len(words):
+            return ids, counts
+        rest = iter(np.split(ids, np.cumsum(counts)[:-1]) if short else ())
+        each = [next(rest) if len(w) < LONG_WORD else self.replay_long(w) for w in words]
+        return np.concatenate(each), np.array([len(e) for e in each])
+
+
 class Encoder:
     """Encodes texts and keeps the ids of the words that it has met."""
 
@@ -150,7 +188,7 @@ class Encoder:
         known, number = len(self.numbers), self.numbers.__getitem__
         numbered = [np.fromiter(map(number, self.split(t or "")), np.int32) for t in texts]
         if len(self.numbers) > known:
-            ids, counts = self.vocabulary.replay([w.encode() for w in list(self.numbers)[known:]])
+            ids, counts = self.vocabulary.encode_words([w.encode() for w in list(self.numbers)[known:]])
             self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
         starts = np.cumsum(self.counts) - self.counts
         return [runs(self.ids, starts, self.counts, n) for n in numbered]
