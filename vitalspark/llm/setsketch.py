@@ -87,26 +87,20 @@ def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(a, b)
 
 
-_SIMILARITIES = np.linspace(0, 1, 41)
+_SIMILARITIES = np.linspace(0, 1, 21)
 
 
 def plausible(n: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
     """Whether sets of known ``sizes`` can be as similar as ``similarity`` to a set of ``n``, judged by all their registers."""
-    share = n / (n + sizes)
+    share, most = n / (n + sizes), np.minimum(n, sizes) / np.maximum(n, sizes)
     larger, smaller = (own > others).sum(1), (own < others).sum(1)
-
-    def likelihood(j: np.ndarray | float) -> np.ndarray:
-        only_own = -np.log1p(-np.maximum(share - (1 - share) * j, 1e-9) * (BASE - 1) / BASE) / np.log(BASE)
-        only_other = -np.log1p(-np.maximum(1 - share - share * j, 1e-9) * (BASE - 1) / BASE) / np.log(BASE)
-        both = np.maximum(1 - only_own - only_other, 1e-9)
-        return larger * np.log(only_own) + smaller * np.log(only_other) + (own.size - larger - smaller) * np.log(both)
-
-    possible = np.minimum(n, sizes) >= similarity * np.maximum(n, sizes)
-    lower = np.max([likelihood(j) for j in _SIMILARITIES[_SIMILARITIES < similarity]], axis=0)
-    # A pair may be even more similar than asked, up to what their sizes allow.
-    enough = np.max([likelihood(np.minimum(j, np.minimum(n, sizes) / np.maximum(n, sizes)))
-                     for j in (similarity, *_SIMILARITIES[_SIMILARITIES > similarity])], axis=0)
-    return possible & (lower - enough <= GIVE_UP)
+    lower, higher = _SIMILARITIES[_SIMILARITIES < similarity], _SIMILARITIES[_SIMILARITIES > similarity]
+    tried = np.minimum(np.concatenate([lower, [similarity], higher])[:, None], most)  # sizes bound the similarity
+    only_own, only_other = (-np.log1p(-np.maximum(part, 1e-9) * (BASE - 1) / BASE) / np.log(BASE)
+                            for part in (share - (1 - share) * tried, 1 - share - share * tried))
+    both = np.maximum(1 - only_own - only_other, 1e-9)
+    likelihood = larger * np.log(only_own) + smaller * np.log(only_other) + (own.size - larger - smaller) * np.log(both)
+    return (most >= similarity) & (likelihood[:len(lower)].max(0) - likelihood[len(lower):].max(0) <= GIVE_UP)
 
 
 def _spanning(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -128,27 +122,28 @@ def _spanning(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list
     return links
 
 
-def _by_tile(columns: list[str], linked: Callable[[pd.DataFrame], list[tuple[int, int]]]):
+def _by_tile(columns: list[str], linked: Callable[[dict[str, np.ndarray]], list[tuple[int, int]]]):
     """Apply ``linked`` to each run of rows with equal tile ``columns``, whatever batches they come in."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        held, tile = [], None
         for frame in frames:
-            keys = frame[columns].to_numpy()
-            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
+            values, keys = {c: frame[c].to_numpy() for c in frame}, frame[columns].to_numpy()
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))).tolist()
+            links = []
             for lo, hi in zip(starts, [*starts[1:], len(frame)]):
-                part = frame.iloc[lo:hi]
-                if held and (held[0][columns].iloc[0].to_numpy() != keys[lo]).any():
-                    yield found(held)
+                if held and (tile != keys[lo]).any():
+                    links += found(held)
                     held = []
-                held.append(part)
+                held.append({c: v[lo:hi] for c, v in values.items()})
+                tile = keys[lo]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
         if held:
-            yield found(held)
+            yield pd.DataFrame(found(held), columns=["a", "b"], dtype="int64")
 
-    def found(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(parts, ignore_index=True)
-        ids = rows["id"].to_numpy()
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in linked(rows)], columns=["a", "b"], dtype="int64")
+    def found(parts: list[dict[str, np.ndarray]]) -> list[tuple[int, int]]:
+        rows = parts[0] if len(parts) == 1 else {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+        return [(rows["id"][a], rows["id"][b]) for a, b in linked(rows)]
 
     return compare
 
@@ -166,12 +161,15 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` that connect all of ``sets (id, n, registers)`` that may be similar enough."""
     hashed = [F.xxhash64(F.lit(i), F.substring("registers", 2 * BAND * i + 1, 2 * BAND)) for i in range(REGISTERS // BAND)]
     postings = sets.select("id", F.explode(F.array(*hashed)).alias("band"))
-    shared = postings.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = postings.join(shared, "band").join(sets, "id")
+    shared = postings.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("first"), F.max("id").alias("last"),
+                                          F.bit_xor(F.xxhash64("id")).alias("all")).where("size > 1")
+    # Similar sets share many bands: of bands with the same members, one is enough.
+    once = shared.groupBy("size", "first", "last", "all").agg(F.min("band").alias("band")).select("band", "size")
+    members = postings.join(once, "band").join(sets, "id")
 
-    def linked(rows: pd.DataFrame) -> list[tuple[int, int]]:
-        sizes, values = rows["n"].to_numpy(), np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
-        return _spanning(len(rows), lambda i, rest: plausible(sizes[i], values[i], sizes[rest], values[rest], similarity))
+    def linked(rows: dict[str, np.ndarray]) -> list[tuple[int, int]]:
+        sizes, values = rows["n"], np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(-1, REGISTERS)
+        return _spanning(len(sizes), lambda i, rest: plausible(sizes[i], values[i], sizes[rest], values[rest], similarity))
 
     tiles = _tiled(members, "band", F.ceil(F.col("size") / TILE))
     return tiles.select("band", "row", "column", "id", "n", "registers").mapInPandas(
@@ -182,7 +180,7 @@ def confirmed_links(texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Links that connect all of ``texts (id, n, text, group)`` of one group whose full shingle sets are similar enough."""
     groups = texts.groupBy("group").agg(F.sum("n").alias("weight"))
 
-    def linked(rows: pd.DataFrame) -> list[tuple[int, int]]:
+    def linked(rows: dict[str, np.ndarray]) -> list[tuple[int, int]]:
         known = _WordHashes()
         sets = [shingles(t, width, known) for t in rows["text"]]
         sizes = np.array([len(s) for s in sets])
@@ -199,7 +197,7 @@ def confirmed_links(texts: DataFrame, percent: int, width: int) -> DataFrame:
             present[own] = False
             return 100 * both >= percent * (sizes[i] + sizes[rest] - both)
 
-        return _spanning(len(rows), near)
+        return _spanning(len(sets), near)
 
     tiles = _tiled(texts.join(groups, "group"), "group", F.ceil(F.col("weight") / TILE_SHINGLES))
     return tiles.select("group", "row", "column", "id", "text").mapInPandas(
