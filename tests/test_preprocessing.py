@@ -1,41 +1,36 @@
-"""Scaling and outlier removal on the small grids the original tests used."""
+"""Scaling, outlier removal, splitting and CSV files on small made-up tables."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vitalspark.operators import clean
 
-
-@pytest.fixture()
-def grid(spark):
-    rows = [(i, i, 10 * i, 100 * i) for _ in range(10) for i in range(1, 6)]
-    return spark.createDataFrame([(k,) + r[1:] for k, r in enumerate(rows)],
-                                 "record_id long, feature_1 long, feature_2 long, feature_3 long")
+COLS = ("pulse", "weight")
+VALUES = np.array([(61.0, 70.5), (64.0, 82.0), (64.0, 55.5), (72.0, 91.0), (85.0, 64.0), (77.0, 73.5), (69.0, 78.0)])
 
 
-COLS = ("feature_1", "feature_2", "feature_3")
+@pytest.fixture()
+def measured(spark):
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(VALUES.tolist())], "record_id long, pulse double, weight double")
 
 
-def test_standardize_population_std(grid):
-    model = clean.fit_standardize(grid, COLS)
-    assert [model.centre[c] for c in COLS] == pytest.approx([3, 30, 300])
-    assert [model.scale[c] for c in COLS] == pytest.approx([1.414214, 14.142136, 141.421356], abs=1e-6)
-    out = model.transform(grid, ("record_id",))
-    stats = out.agg(*[F.avg(c) for c in COLS], *[F.stddev_pop(c) for c in COLS]).first()
-    assert list(stats)[:3] == pytest.approx([0, 0, 0], abs=1e-12)
-    assert list(stats)[3:] == pytest.approx([1, 1, 1])
+def test_standardize_population_std(measured):
+    model = clean.fit_standardize(measured, COLS)
+    assert [model.centre[c] for c in COLS] == pytest.approx(VALUES.mean(0).tolist())
+    assert [model.scale[c] for c in COLS] == pytest.approx(VALUES.std(0).tolist())
+    stats = model.transform(measured, ("record_id",)).agg(*[F.avg(c) for c in COLS], *[F.stddev_pop(c) for c in COLS]).first()
+    assert list(stats) == pytest.approx([0, 0, 1, 1], abs=1e-12)
 
 
-def test_iqr_removes_only_the_outlier(spark, grid):
-    extra = spark.createDataFrame([(999, 1000, 1000, 1000)], grid.schema)
-    df = grid.unionByName(extra)
-    fences = clean.iqr_fences(df, COLS)
-    assert fences["feature_1"] == pytest.approx((-1, 7))
+def test_iqr_removes_only_the_outlier(spark, measured):
+    df = measured.unionByName(spark.createDataFrame([(70, 240.0, 75.0)], measured.schema))
+    low, high = np.quantile([*VALUES[:, 0], 240.0], [0.25, 0.75])
+    assert clean.iqr_fences(df, COLS)["pulse"] == pytest.approx((low - 1.5 * (high - low), high + 1.5 * (high - low)))
     kept = clean.iqr_outlier_filter(df, COLS)
-    assert kept.where("kept").count() == 50
-    assert [r[0] for r in kept.where("not kept").collect()] == [999]
+    assert kept.where("kept").count() == len(VALUES) and [r[0] for r in kept.where("not kept").collect()] == [70]
 
 
 def test_impute_and_scale_with_nulls(spark):
