@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from vitalspark.functions.stats import exact_percentiles, one_row
 from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, clean_double
-from vitalspark.operators.sequence import time_bucket, with_positions
+from vitalspark.operators.sequence import ranked
 
 RECORD_COLUMNS = (
     "record_id",
@@ -253,29 +253,22 @@ def impute_and_scale(records: DataFrame, columns: Sequence[str] = MODEL_VITALS,
 
 
 def ordered_split(records: DataFrame, fractions: Sequence[float] = (0.6, 0.2),
-                  names: Sequence[str] = ("train", "validation", "test"),
-                  bucket_seconds: int = 3600) -> DataFrame:
+                  names: Sequence[str] = ("train", "validation", "test")) -> DataFrame:
     """Positional split by ``recorded_at`` (NULLs last) then ``record_id``, unshuffled.
 
-    Cuts are ``floor(f1 * n)``, ``floor((f1 + f2) * n)``, ...  Positions come
-    from bucketed numbering, so the global order never funnels into one task.
+    Cuts are ``floor(f1 * n)``, ``floor((f1 + f2) * n)``, ...  Ranges of the
+    order are numbered side by side, however many records an hour holds.
     """
     n = records.count()
     cuts, acc = [], 0.0
     for f in fractions:
         acc += f
         cuts.append(int(acc * n))
-    ordered = with_positions(
-        records.withColumn("_k", F.lit(0)),
-        ["_k"],
-        [F.col("recorded_at").asc_nulls_last(), F.col("record_id")],
-        time_bucket("recorded_at", "record_id", bucket_seconds),
-        pos_col="position",
-    ).drop("_k")
+    ordered = ranked(records, [F.col("recorded_at").asc_nulls_last(), F.col("record_id")], "position")
     split = F.lit(names[len(cuts)])
     for cut, name in reversed(list(zip(cuts, names))):
-        split = F.when(F.col("position") < F.lit(cut), F.lit(name)).otherwise(split)
-    return ordered.withColumn("split", split)
+        split = F.when(F.col("position") <= F.lit(cut), F.lit(name)).otherwise(split)
+    return ordered.withColumn("split", split).withColumn("position", F.col("position") - 1)
 
 
 # Reference SQL (DuckDB, tables registered as views): whole-row distinct records.

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.functions.vitals import MEASURED, MODEL_VITALS, READING_VITALS, grade, grade_code
+from vitalspark.functions.vitals import BASELINE_PREFIXES, DEFAULT_BASELINE, MODEL_VITALS, READING_VITALS, grade, grade_code
 from vitalspark.models.autoencoder import Autoencoder, AutoencoderModel
 from vitalspark.models.common import load_json, save_json
 from vitalspark.models.forest import IsolationForest, IsolationForestModel
@@ -286,26 +286,35 @@ def eda_report_job(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
 
 
-def window_context(logs: DataFrame, vital_index: int = 0) -> DataFrame:
-    """Variance and least-squares trend of one vital over each logged window (``window_data``).
+def window_context(logs: DataFrame) -> DataFrame:
+    """Variance and steepest least-squares trend of the vitals over each logged window (``window_data``).
 
     ``window_data`` is a JSON array of readings, each an array of the five
-    vitals in fixed order; rows without it get NULLs.
+    vitals in fixed order; rows without it get NULLs.  Vitals count in units
+    of their usual standard deviation: ``variance`` is their mean variance,
+    ``trend`` the slope per reading that is farthest from 0.
     """
-    arr = F.from_json(F.col("window_data"), "array<array<double>>")
-    vals = F.transform(arr, lambda r: r[vital_index])
-    n = F.size(vals).cast("double")
-    mean = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / n
-    var = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n
-    centre = (n - 1) / 2
-    sxy = F.aggregate(F.transform(vals, lambda x, i: (i - centre) * (x - mean)), F.lit(0.0), lambda a, x: a + x)
-    sxx = F.aggregate(F.transform(vals, lambda x, i: (i - centre) * (i - centre)), F.lit(0.0), lambda a, x: a + x)
-    ok = arr.isNotNull() & (n >= 2)
-    return logs.select("*", F.when(ok, var).alias("variance"), F.when(ok, sxy / sxx).alias("trend"))
+    rows = F.from_json(F.col("window_data"), "array<array<double>>")
+    steps = F.size("_window").cast("double")
+    centre = (steps - 1) / 2
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+
+    variances, slopes = [], []
+    for i, prefix in enumerate(BASELINE_PREFIXES):
+        values = F.transform("_window", lambda r: F.get(r, F.lit(i)) / F.lit(float(DEFAULT_BASELINE[prefix][1])))
+        mean = total(values) / steps
+        variances.append(total(F.transform(values, lambda x: (x - mean) * (x - mean))) / steps)
+        slopes.append(total(F.transform(values, lambda x, at: (at - centre) * x)) * 12 / (steps * (steps * steps - 1)))
+    steepest = F.array_max(F.array(*[F.struct(F.abs(s).alias("size"), s.alias("slope")) for s in slopes]))["slope"]
+    ok = F.size("_window") >= 2
+    return logs.withColumn("_window", rows).select(
+        *logs.columns, F.when(ok, sum(variances) / len(variances)).alias("variance"), F.when(ok, steepest).alias("trend"))
 
 
 def contextual_severity(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged scores raised 10% for high heart-rate variance and 15% for a steep heart-rate trend
+    """Logged scores raised 10% for a high variance of the vitals and 15% for a steep trend
     within the logged window, then graded again."""
     logs = stored(window_context(read_table(spark, folder, "anomaly_logs").select("id", "anomaly_score", "window_data")).drop("window_data"),
                   new_run_folder(spark, "window-context"))
