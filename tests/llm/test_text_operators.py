@@ -147,9 +147,35 @@ def test_mix_meets_targets_and_reruns_agree(docs, nothing):
     assert empty.summary().count() == 0 and empty.rows(nothing).count() == 0
 
 
-def test_targets_share_the_excess():
-    assert mixing.share_targets([10, 100, 100], [3, 1, 1], 3) == [30, 90, 90]
-    assert mixing.share_targets([0, 5], [1, 1], 3) == [0, 5]
+def test_targets_share_the_excess(spark):
+    for sizes, weights, repeats, expected in (([10, 100, 100], [3, 1, 1], 3, [30, 90, 90]), ([0, 5], [1, 1], 3, [0, 5]), ([4, 5], [9, 1], 1, [4, 5])):
+        sources = spark.createDataFrame([(i, s, float(w)) for i, (s, w) in enumerate(zip(sizes, weights))], "no int, source_size long, weight double")
+        assert [r.target for r in mixing.with_targets(sources, repeats).orderBy("no").collect()] == pytest.approx(expected)
+
+
+def test_more_sources_than_quotas(spark, monkeypatch):
+    """Made-up rows: one large source and 60 small ones, of which most share quotas."""
+    rng = random.Random(4)
+    rows = [(i, "word " * rng.randrange(30), "big" if i % 3 == 0 else f"s{i % 60:02}" if i % 7 else None) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = {r.doc_id: r.target for r in mixing.Mix(docs).summary().collect()}
+    monkeypatch.setattr(mixing, "MAX_QUOTAS", 10)
+    monkeypatch.setattr(mixing, "BLOCK_DOCS", 20)
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 8)
+    mix = mixing.Mix(docs)
+    summary = {r.doc_id: r for r in mix.summary().collect()}
+    assert {i: r.target for i, r in summary.items()} == pytest.approx(whole) and not mix.few
+    taken, source = Counter(), {i: s for i, _, s in rows}
+    for i, r in summary.items():
+        taken[source[i]] += r.taken
+        assert r.taken <= 3 * r["size"]
+    assert all(abs(taken[source[i]] - r.target) <= 15 for i, r in summary.items())
+    words = Counter()  # of each shard
+    for r in summary.values():
+        for shard in r.shards:
+            words[shard] += r["size"]
+    assert len(words) > 5 and max(words.values()) < 3 * sum(words.values()) / len(words)
+    assert Counter(r.doc_id for r in mix.rows(docs).collect()) == Counter({i: len(r.shards) for i, r in summary.items() if r.shards})
 
 
 def test_splitting_tree_deals_each_draw_once():

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from vitalspark.llm.common import WORD, materialize
+from vitalspark.llm.common import WORD, materialize, with_key_data
+from vitalspark.operators.sequence import ranked
 
-#: Sources that the driver plans at most; more raise an error. Merge rare ones first.
-MAX_SOURCES = 100_000
+#: Quotas that the splitting tree deals out at most.  Of more sources, the rare ones share quotas.
+MAX_QUOTAS = 100_000
 BLOCK_WORDS, BLOCK_DOCS = 100_000, 1_000
 SHARD_BLOCKS = 64
 FILL_TRIES = 32
@@ -36,18 +37,24 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def share_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: float) -> list[float]:
-    """Share ``sum(sizes)`` out by weight; no target exceeds ``max_repeats`` times its size, the rest shares the excess."""
-    targets = [0.0] * len(sizes)
-    left, open_ = float(sum(sizes)), [i for i, s in enumerate(sizes) if s]
-    while open_:
-        weight = sum(weights[i] for i in open_)
-        full = [i for i in open_ if left * weights[i] >= max_repeats * sizes[i] * weight]
-        for i in full or open_:
-            targets[i] = float(max_repeats * sizes[i]) if full else left * weights[i] / weight
-        left -= sum(targets[i] for i in full)
-        open_ = [i for i in open_ if full and i not in set(full)]
-    return targets
+def with_targets(sources: DataFrame, max_repeats: float) -> DataFrame:
+    """``sources (source_size, weight, ...)`` with ``target``: all their words, shared out by weight.
+
+    No target exceeds ``max_repeats`` times its source's size; the other
+    sources share the excess by weight.
+    """
+    most, level = F.col("source_size") * F.lit(float(max_repeats)), 0.0
+    while True:  # the words for each unit of weight rise as more sources are found full
+        full = most <= level * F.col("weight")
+        words, taken, weight = sources.agg(F.sum("source_size"), F.sum(F.when(full, most)), F.sum(F.when(~full, F.col("weight")))).first()
+        before, level = level, (words - (taken or 0.0)) / weight if weight else math.inf
+        if level <= before * (1 + 1e-12) or not weight:
+            return sources.withColumn("target", F.least(most, F.lit(level) * F.col("weight")))
+
+
+def _key(source: Column) -> Column:
+    """A source's name as a join key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
 def shard_quotas(quotas: np.ndarray, n_shards: int, seed: int, first: int, last: int) -> Iterator[tuple]:
@@ -105,26 +112,25 @@ class Mix:
         self._id, self._source = id, source
         self.sizes = materialize(docs.select(F.col(id).cast("long").alias("id"), F.col(source).alias("source"),
                                              word_count(F.col(text)).alias("size")), "mixing")
-        found = self.sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).limit(
-            MAX_SOURCES + 1).collect()
-        if len(found) > MAX_SOURCES:
-            raise ValueError(f"more than {MAX_SOURCES} sources: merge rare ones before mixing")
-        found.sort(key=lambda r: (r.source is None, r.source or ""))
-        targets = share_targets([r.words for r in found], [weights[i % len(weights)] for i in range(len(found))], max_repeats)
-        plan = [(i, r.source, r.words, target, max(1, math.ceil(r.words / BLOCK_WORDS), math.ceil(r.docs / BLOCK_DOCS)))
-                for i, (r, target) in enumerate(zip(found, targets))]
-        #: One row per source: number, name, words, target words and blocks.
-        self.sources = self.spark.createDataFrame(
-            plan, "source_no int, source string, source_size long, target double, blocks long")
-        self.copies = self._draw(plan)
+        found = self.sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
+        number = (F.col("rank") - 1).cast("int")
+        weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), number % len(weights) + 1)
+        numbered = materialize(ranked(found, [F.col("source").asc_nulls_last()]).select(
+            number.alias("source_no"), _key(F.col("source")).alias("source_key"), "source_size", "docs", weight.alias("weight")), "mixing")
+        blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCK_WORDS), F.ceil(F.col("docs") / BLOCK_DOCS))
+        #: One row per source: number, key, words, documents, target words and blocks.
+        self.sources = with_targets(numbered, max_repeats).drop("weight").withColumn("blocks", blocks.cast("long"))
+        self.few = numbered.count() <= MAX_QUOTAS
+        self.copies = self._draw()
 
     def _in_blocks(self, docs: DataFrame, id: Column, source: Column) -> DataFrame:
-        """``docs`` with its source's plan and its block. The plan has a row per source, at most ``MAX_SOURCES``."""
-        plan = F.broadcast(self.sources.withColumnRenamed("source", "of_source"))
-        return docs.join(plan, F.col("of_source").eqNullSafe(source)).withColumn(
-            "block", F.pmod(F.xxhash64(id, F.lit(self.seed)), "blocks")).drop("of_source")
+        """``docs`` with its source's plan and its block. Up to ``MAX_QUOTAS`` sources are broadcast, of more only the frequent ones."""
+        keyed = docs.withColumn("source_key", _key(source))
+        joined = keyed.join(F.broadcast(self.sources.drop("docs")), "source_key") if self.few else with_key_data(
+            keyed, self.sources, "source_key", "docs")
+        return joined.withColumn("block", F.pmod(F.xxhash64(id, F.lit(self.seed)), "blocks")).drop("source_key")
 
-    def _draw(self, plan: list[tuple]) -> DataFrame:
+    def _draw(self) -> DataFrame:
         """Per block: the shards that get a copy of it, and the ids taken the last time if that is only a part."""
         docs = self._in_blocks(self.sizes, F.col("id"), F.col("source"))
         blocks = docs.groupBy("source_no", "block").agg(F.sum("size").alias("words"), F.first("target").alias("target"),
@@ -136,33 +142,51 @@ class Mix:
         edges = materialize(blocks.withColumn("to", F.sum("words").over(ordered)).select(
             "source_no", "block", (wanted - F.col("to") + F.col("words")).alias("missing"), "words").where(
             "missing > 0 and missing <= words"), "mixing")
-        whole = {r.source_no: r.block for r in edges.collect()}  # a row per source at most
         parts = docs.where("size > 0").groupBy("source_no", "block", "id").agg(F.sum("size").alias("size")).join(
             edges.drop("words"), ["source_no", "block"])
         parts = parts.groupBy("source_no", "block").applyInPandas(_fill, "source_no int, block long, ids array<long>")
 
-        block_counts = [p[4] for p in plan]
-        quotas = np.array([math.floor(p[3] / p[2] + 1e-12) * p[4] + whole.get(p[0], -1) + 1 if p[2] else 0 for p in plan], np.int64)
-        n_shards = max(1, math.ceil(int(quotas.sum()) / SHARD_BLOCKS))
-        seed = self.seed
+        whole = self.sources.join(edges.select("source_no", F.col("block").alias("last_block")), "source_no", "left")
+        quota = F.coalesce(passes * F.col("blocks") + F.coalesce(F.col("last_block") + 1, F.lit(0)), F.lit(0))
+        draws = self._dealt(materialize(whole.select("source_no", "blocks", quota.cast("long").alias("quota")), "mixing"))
+        shards = draws.groupBy("source_no", F.expr("draw % blocks").alias("block")).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("draw", "shard"))), lambda d: d["shard"]).alias("shards"),
+            F.max(F.expr("draw = quota - 1")).alias("last"))
+        return materialize(shards.join(parts, ["source_no", "block"], "left").select(
+            "source_no", "block", "shards", F.expr("if(last, ids, null)").alias("ids")), "mixing")
+
+    def _dealt(self, quotas: DataFrame) -> DataFrame:
+        """Each draw of each source with its shard: ``source_no, blocks, quota, draw, shard``.
+
+        Beyond ``MAX_QUOTAS`` sources, those with few draws share quotas.  The
+        draws of a shared quota are put in random order and dealt out like
+        those of one source, which gives every shard the same chances.
+        """
+        total = quotas.agg(F.sum("quota")).first()[0] or 0
+        alone = F.lit(True) if self.few else F.col("quota") * (MAX_QUOTAS // 2) > total
+        pooled = quotas.withColumn("pool", F.when(alone, F.col("source_no")).otherwise(-1 - F.col("source_no") % max(1, MAX_QUOTAS // 2)))
+        held = sorted(pooled.groupBy("pool").agg(F.sum("quota")).collect())  # at most MAX_QUOTAS rows
+        pools, sizes = np.array([p for p, _ in held], np.int64), np.array([n for _, n in held], np.int64)
+        n_shards, seed = max(1, math.ceil(total / SHARD_BLOCKS)), self.seed
 
         def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 for task in frame["id"]:
-                    for shard, start, count in shard_quotas(quotas, n_shards, seed, task * SHARDS_A_TASK, (task + 1) * SHARDS_A_TASK):
+                    for shard, start, count in shard_quotas(sizes, n_shards, seed, task * SHARDS_A_TASK, (task + 1) * SHARDS_A_TASK):
                         some = np.flatnonzero(count)
-                        yield pd.DataFrame({"source_no": some, "shard": shard, "start": start[some], "count": count[some],
-                                            "blocks": np.array(block_counts, np.int64)[some], "quota": quotas[some]})
+                        yield pd.DataFrame({"pool": pools[some], "shard": shard, "start": start[some], "count": count[some]})
 
         tasks = math.ceil(n_shards / SHARDS_A_TASK)
-        dealt = self.spark.range(0, tasks, 1, min(tasks, 10_000)).mapInPandas(
-            deal, "source_no int, shard long, start long, count long, blocks long, quota long")
-        draws = dealt.select("source_no", "shard", "blocks", "quota", F.explode(F.expr("sequence(start, start + count - 1)")).alias("draw"))
-        shards = draws.groupBy("source_no", F.expr("draw % blocks").alias("block")).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("draw", "shard"))), lambda d: d["shard"]).alias("shards"),
-            F.max(F.expr("draw = quota - 1")).alias("last"))
-        return materialize(shards.join(parts, ["source_no", "block"], "left").select(
-            "source_no", "block", "shards", F.expr("if(last, ids, null)").alias("ids")), "mixing")
+        dealt = self.spark.range(0, tasks, 1, min(tasks, 10_000)).mapInPandas(deal, "pool long, shard long, start long, count long")
+        places = dealt.select("pool", "shard", F.explode(F.expr("sequence(start, start + count - 1)")).alias("place"))
+        columns = ["source_no", "blocks", "quota", "draw", "shard"]
+        draws = places.withColumnRenamed("place", "draw").join(F.broadcast(pooled.where("pool >= 0")), "pool").select(*columns)
+        if self.few:
+            return draws
+        rare = pooled.where("pool < 0 and quota > 0").withColumn("draw", F.explode(F.expr("sequence(0, quota - 1)")))
+        order = W.partitionBy("pool").orderBy(F.xxhash64("source_no", "draw", F.lit(seed)), "source_no", "draw")
+        shared = rare.withColumn("place", (F.row_number().over(order) - 1).cast("long")).join(places, ["pool", "place"])
+        return draws.unionByName(shared.select(*columns))
 
     def _taken(self, docs: DataFrame, id: Column, source: Column) -> DataFrame:
         part = F.col("ids").isNotNull() & ~F.coalesce(F.array_contains("ids", id), F.lit(False))
