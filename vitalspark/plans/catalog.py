@@ -24,6 +24,8 @@ from vitalspark.sources.versions import VersionedTable
 REPORT_AS_OF = "2026-03-31T00:00:00Z"
 COOLDOWN_AS_OF = "2026-03-20T12:00:00Z"
 STATS_SNAPSHOT_AT = "2026-03-21T00:00:00Z"
+#: Bytes of landed messages that one micro-batch of a live job takes. One task holds a patient's share of them in memory.
+LIVE_BATCH = 256 * 1024 * 1024
 SEARCH_WINDOW = ("2026-03-10T00:00:00Z", "2026-03-20T00:00:00Z")
 
 
@@ -61,7 +63,7 @@ def _backlog_and_arrivals(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
     arrived = _parsed_once(spark, folder)
     recent = F.col("arrived_at") > F.lit(arrived.agg(F.max("arrived_at") - F.make_dt_interval(F.lit(1))).first()[0]).cast("timestamp")
-    msgs = landing.message_stream(spark, table_path(folder, "vital_msgs")).where(recent)
+    msgs = landing.message_stream(spark, table_path(folder, "vital_msgs"), max_bytes_per_trigger=LIVE_BATCH).where(recent)
     return arrived.where(~recent), readings.classify_readings(msgs).where(F.col("reason").isNull())
 
 
