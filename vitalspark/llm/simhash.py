@@ -91,7 +91,8 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     shared = postings.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / TILE).cast("int")
     part = F.pmod(F.xxhash64("bits"), parts).cast("int")
-    tiles = postings.join(shared, "list").select("*", parts.alias("parts"), part.alias("part")).select(
+    # Shared lists are many but pack well: Spark would take them for a small table and send them all through the driver.
+    tiles = postings.join(shared.hint("merge"), "list").select("*", parts.alias("parts"), part.alias("part")).select(
         "id", "bits", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "part").select(
         "id", "bits", "list", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"))
 
