@@ -24,3 +24,10 @@ def plan(df) -> str:
 def test_lists_shared_by_fingerprints_are_not_broadcast(spark):
     prints = spark.createDataFrame([(1, 0), (2, 1), (3, -1)], "id long, bits long")
     assert "strategy=merge" in plan(near_links(prints))
+
+
+def test_sent_alerts_are_not_broadcast(spark):
+    logs = spark.sql("select 1L id, 'p' patient_id, timestamp'2026-03-01 00:00:00' timestamp, 'HIGH' severity")
+    decided = alert_cooldown(logs)
+    assert "strategy=merge" in plan(decided)
+    assert [r.alert_sent for r in decided.collect()] == [True]
