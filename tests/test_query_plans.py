@@ -31,3 +31,10 @@ def test_sent_alerts_are_not_broadcast(spark):
     decided = alert_cooldown(logs)
     assert "strategy=merge" in plan(decided)
     assert [r.alert_sent for r in decided.collect()] == [True]
+
+
+def test_feed_health_parses_messages_once(spark):
+    msgs = spark.sql("select 1L msg_id, 'vitals.readings' topic, 'k' msg_key, '{}' payload, timestamp'2026-03-01 00:00:00' arrived_at")
+    health = feed_health(msgs)
+    assert "from_json" not in plan(health)
+    assert [(r.messages, r.rejected, r.redelivered) for r in health.collect()] == [(1, 1, 0)]
