@@ -38,3 +38,21 @@ def test_feed_health_parses_messages_once(spark):
     health = feed_health(msgs)
     assert "from_json" not in plan(health)
     assert [(r.messages, r.rejected, r.redelivered) for r in health.collect()] == [(1, 1, 0)]
+
+
+def test_legacy_messages_are_scored_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(value):
+        scored.add(1)
+        return float(value)
+
+    score = score.asNondeterministic()
+    messages = spark.range(50).select(
+        F.col("id").alias("msg_id"), F.lit("p").alias("patient_id"), F.timestamp_seconds("id").alias("arrived_at"),
+        score("id").alias(SCORES[0]), (F.col("id") % 2 == 0).alias(SCORES[1]))
+    out = new_run_folder(spark, "legacy-test")
+    publish_batch(messages, 0, out)
+    assert scored.value == 50
+    assert spark.read.parquet(f"{out}/flagged").count() == 25

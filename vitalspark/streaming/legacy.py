@@ -68,6 +68,7 @@ def publish_batch(scored: DataFrame, batch_id: int, out: str) -> None:
     if batch_id:
         counts = spark.read.schema("n long, batch_id int").parquet(f"{out}/counts").where(F.col("batch_id") < batch_id)
         before = counts.agg(F.sum("n")).first()[0] or 0
+    scored = scored.persist()  # numbering reads it twice
     numbered = ranked(scored, ["arrived_at", "msg_id"], "message_no").withColumn("message_no", F.col("message_no") + before)
     seen = Observation()
     flagged = numbered.observe(seen, F.count(F.lit(1)).alias("n")).where("isolation_forest_anomaly").drop("arrived_at")
@@ -75,6 +76,7 @@ def publish_batch(scored: DataFrame, batch_id: int, out: str) -> None:
     written = spark.read.schema(flagged.schema).parquet(f"{out}/flagged/batch_id={batch_id}")
     written.select(F.to_json(F.struct(*written.columns)).alias("value")).write.mode("overwrite").text(f"{out}/topic/batch_id={batch_id}")
     spark.createDataFrame([(seen.get.get("n", 0),)], "n long").write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+    scored.unpersist()
 
 
 def run_legacy_job(messages: DataFrame, models: tuple, out: str, checkpoint: str, available_now: bool = True):
