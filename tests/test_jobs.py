@@ -88,3 +88,13 @@ def test_exported_features_have_mean_0_and_width_1(spark, sf001, tmp_path):
     figures = written.agg(*[f(F.col(c).cast("double")) for c in FEATURES for f in (F.avg, F.stddev_pop)]).first()
     assert list(figures[::2]) == pytest.approx([0] * len(FEATURES), abs=1e-6)
     assert list(figures[1::2]) == pytest.approx([1] * len(FEATURES), abs=1e-6)
+
+
+@pytest.mark.parametrize("job", [jobs.train_row_models])
+def test_training_leaves_no_table_in_memory(spark, data_dir, job):
+    def held() -> set:
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray())
+
+    before = held()
+    job(spark, f"{data_dir}/sf0.001").collect()
+    assert held() <= before

@@ -102,12 +102,12 @@ def fit_row_models(records: DataFrame, epochs: int = 50, seed: int = 42
                    ) -> tuple[DataFrame, tuple[ImputeScaleModel, IsolationForestModel, AutoencoderModel]]:
     """The cleaned, scaled and split records of the row recipe, and the models fitted on their training part."""
     filled = clean.fill_missing(records, MODEL_VITALS)
-    deduped = clean.dedupe(filled)
+    deduped = stored(clean.dedupe(filled), new_run_folder(records.sparkSession, "clean-records"))
     kept = deduped.where(clean.iqr_keep_flag(deduped, MODEL_VITALS))
     split = clean.ordered_split(kept, (0.8,), ("train", "test"))
     train = split.where(F.col("split") == "train")
     scaler = fit_impute_scale(train, MODEL_VITALS)
-    scaled = scaler.transform(split, keep=("record_id", "split", "label")).cache()
+    scaled = stored(scaler.transform(split, keep=("record_id", "split", "label")), new_run_folder(records.sparkSession, "scaled-records"))
     forest = IsolationForest(MODEL_VITALS, "record_id", seed=seed).fit(scaled.where(F.col("split") == "train"))
     network = Autoencoder(MODEL_VITALS, id_col="record_id", epochs=epochs, seed=seed).fit(
         scaled.where(F.col("split") == "train"))
