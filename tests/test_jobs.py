@@ -90,7 +90,7 @@ def test_exported_features_have_mean_0_and_width_1(spark, sf001, tmp_path):
     assert list(figures[1::2]) == pytest.approx([1] * len(FEATURES), abs=1e-6)
 
 
-@pytest.mark.parametrize("job", [jobs.train_row_models, jobs.train_window_models])
+@pytest.mark.parametrize("job", [jobs.train_row_models, jobs.train_window_models, jobs.save_load_models])
 def test_training_leaves_no_table_in_memory(spark, data_dir, job):
     def held() -> set:
         return set(spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray())

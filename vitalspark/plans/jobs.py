@@ -237,7 +237,7 @@ def save_load_models(spark: SparkSession, folder: str) -> DataFrame:
     _, fitted = fit_row_models(records, epochs=5)
     save_models(spark, path, *fitted)
     scaler, forest, network = reloaded = load_models(spark, path)
-    distinct = records.dropDuplicates(["record_id"])
+    distinct = stored(records.dropDuplicates(["record_id"]), new_run_folder(spark, "records"))
     first, second = detect(distinct, *fitted), detect(distinct, *reloaded)
     diff = first.alias("a").join(second.alias("b"), "record_id").agg(
         F.max(F.abs(F.col("a.forest_score") - F.col("b.forest_score"))).alias("forest"),
